@@ -21,7 +21,7 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, key: str | Sequenc
     if target is None:
         return source
     keys = [key] if isinstance(key, str) else list(key)
-    kept = target.join(source.select(*keys), on=keys, how="left_anti")
+    kept = target.join(source.select(*keys), on=keys, how="left_anti").select(*target.columns)
     return kept.unionByName(source.select(*target.columns))
 
 

@@ -11,13 +11,23 @@ from pyspark.sql import types as T
 from carelake.functions import file_extension
 
 
-def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+# Null marker for CSV reads that keep empty strings: an unquoted empty field reads as this marker
+# (and so as NULL) while a quoted empty field ("") stays an empty string. NUL never occurs in text.
+_CSV_NULL_MARKER = "\u0000"
+
+
+def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
+             keep_empty_strings: bool | None = None) -> DataFrame:
     """Read CSV files with a header row; types are inferred unless a schema is given.
 
-    Values come back as written (no whitespace stripping); an empty field reads as NULL.
+    Values come back as written (no whitespace stripping, RFC 4180 quoting). An unquoted empty
+    field is NULL; a quoted empty field ``""`` stays an empty string when ``keep_empty_strings``
+    is set (the default with a declared schema) and is NULL otherwise.
     """
-    reader = spark.read.option("header", True).option("mode", "PERMISSIVE") \
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if keep_empty_strings if keep_empty_strings is not None else schema is not None:
+        reader = reader.option("nullValue", _CSV_NULL_MARKER)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
@@ -71,10 +81,16 @@ def accepted_extension(df: DataFrame, file_col: str, extensions: Sequence[str])
 def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("ingestion_date",)) -> None:
     """Append to a Parquet table with one folder per partition value; existing files are never rewritten.
 
-    A rebalance on the partition columns lets adaptive execution pack each folder into few
-    files while splitting an oversized (hot) partition value across several tasks.
+    A rebalance on the partition columns sends each partition value to one writer (one file per
+    folder and task) while adaptive execution splits an oversized (hot) value across tasks.
     """
-    df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+
+
+def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rebalance on the partition columns over the session's shuffle width, hot values split by AQE."""
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return df.hint("rebalance", width, *partition_by)
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_layout: bool = False) -> None:
@@ -82,7 +98,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     ``keep_layout`` writes the frame's partitioning as it is (for clustered writes).
     """
-    out = df.hint("rebalance", *partition_by) if partition_by and not keep_layout else df
+    out = _rebalanced(df, partition_by) if partition_by and not keep_layout else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by).parquet(path))
 
