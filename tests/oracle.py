@@ -39,9 +39,7 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(f):
             return str(f)
-        if abs(f) < 1.0:
-            return round(f, 6) + 0.0
-        return float(f"{f:.{digits}g}")
+        return float(f"{f:.{digits}g}") + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -65,22 +63,33 @@ def normalized(rows, digits: int = 7) -> list[tuple]:
     return sorted((tuple(_norm(v, digits) for v in r) for r in rows), key=_key)
 
 
-def compare(spark_df, sql: str, folder: str, digits: int = 7) -> list[str]:
-    """Differences between the Spark frame and the DuckDB query (empty when they agree)."""
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def compare(spark_df, sql: str, folder: str) -> list[str]:
+    """Differences between the Spark frame and the DuckDB query (empty when they agree).
+
+    Rows are sorted on values rounded to 4 significant digits, then compared pairwise with a
+    relative and absolute tolerance of 1e-6 for floating-point values.
+    """
     cols, expected = duckdb_rows(sql, folder)
     got_cols = spark_df.columns
-    problems = []
     if [c.lower() for c in cols] != [c.lower() for c in got_cols]:
-        problems.append(f"columns differ: spark {got_cols} duckdb {cols}")
-        return problems
-    got = normalized([tuple(r) for r in spark_df.collect()], digits)
-    exp = normalized(expected, digits)
-    if len(got) != len(exp):
-        problems.append(f"row count spark {len(got)} duckdb {len(exp)}")
-    if got != exp:
-        got_set, exp_set = set(got), set(exp)
-        missing = [r for r in exp if r not in got_set]
-        extra = [r for r in got if r not in exp_set]
-        problems.append(f"rows differ: {len(missing)} only in duckdb, {len(extra)} only in spark; "
-                        f"e.g. duckdb {missing[:2]} spark {extra[:2]}")
-    return problems
+        return [f"columns differ: spark {got_cols} duckdb {cols}"]
+    raw_got = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    raw_exp = [tuple(_norm(v, 17) for v in r) for r in expected]
+    if len(raw_got) != len(raw_exp):
+        return [f"row count spark {len(raw_got)} duckdb {len(raw_exp)}"]
+
+    def order(rows):
+        return sorted(rows, key=lambda r: (_key(tuple(_norm(v, 4) for v in r)), _key(r)))
+
+    bad = [(e, g) for e, g in zip(order(raw_exp), order(raw_got)) if not _close(e, g)]
+    if bad:
+        return [f"{len(bad)} rows differ; first duckdb {bad[0][0]} spark {bad[0][1]}"]
+    return []
