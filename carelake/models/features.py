@@ -48,11 +48,12 @@ def assemble_features(df: DataFrame, numeric: Sequence[str], categorical: Sequen
                       key: str = "patient_id") -> DataFrame:
     """``key`` and ``features`` (array<double>: numeric columns then category indexes) per row.
 
-    Rows with a NULL numeric input are left out; categories are indexed on ``df`` itself.
+    Rows with a NULL numeric input are left out; categories are indexed on all rows of ``df``
+    (the same order as ``category_frequencies``), NULL and unseen values taking the extra index.
     """
     usable = df.filter(F.lit(True) if not numeric else
                        F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in numeric)))
-    indexer = category_indexer(categorical).fit(usable)
+    indexer = category_indexer(categorical).fit(df)
     cols = list(numeric) + [f"{c}_idx" for c in categorical]
     vec = feature_assembler(cols).transform(indexer.transform(usable))
     return vec.select(key, vector_to_array("features").alias("features"))

@@ -48,44 +48,79 @@ def stack_series(df: DataFrame, series: Sequence[tuple[str, str, str]] = BOX_SER
     return df.select(F.inline(F.array(*entries)))
 
 
+def _join_groups(left: DataFrame, right: DataFrame, how: str, extra: Sequence[str] = ()) -> DataFrame:
+    """Join on (series, grp, *extra) with NULL group values matching each other; keeps the left keys."""
+    keys = ["series", "grp", *extra]
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def _value_counts(stacked: DataFrame) -> DataFrame:
     return stacked.groupBy("series", "grp", "value").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def _ranked_slices(counts: DataFrame) -> DataFrame:
+    """Give each distinct (series, grp, value) its rank interval ``[lo_rank, hi_rank)`` within its group.
+
+    The counts are range-partitioned on (series, grp, value), so a hot group is spread over many
+    contiguous slices instead of one task. Per-slice totals (one row per slice and group) give
+    each slice its starting offset; ranks inside a slice are running sums over that bounded
+    slice only.
+    """
+    sliced = (counts.filter(F.col("value").isNotNull())
+                    .repartitionByRange("series", "grp", "value")
+                    .withColumn("slice", F.spark_partition_id()))
+    totals = sliced.groupBy("slice", "series", "grp").agg(F.sum("cnt").alias("slice_rows"))
+    by_group = Window.partitionBy("series", "grp").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("offset", F.coalesce(F.sum("slice_rows").over(by_group), F.lit(0))).drop("slice_rows")
+    within = Window.partitionBy("slice", "series", "grp").orderBy("value") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = _join_groups(sliced, offsets, "inner", ["slice"])
+    ranked = ranked.withColumn("hi_rank", F.col("offset") + F.sum("cnt").over(within))
+    return ranked.withColumn("lo_rank", F.col("hi_rank") - F.col("cnt"))
+
+
 def box_stats(df: DataFrame, series: Sequence[tuple[str, str, str]] = BOX_SERIES) -> DataFrame:
     """Exact quartiles (linear interpolation at ``p(n-1)``), IQR and whiskers per (series, group).
 
-    Values are first counted per distinct value (a partial aggregate, so a hot group shrinks to
-    its distinct values), then ranked with running sums over one sort-based, spillable window
-    per group. Groups whose values are all NULL or NaN appear with ``n = 0`` and NULL statistics.
+    Values are counted per distinct value (a partial aggregate), ranked with the distributed
+    order statistic of ``_ranked_slices``, and only the few rows holding a needed rank are
+    gathered per group. Whiskers are conditional min/max aggregates against the group's fences.
+    Groups whose values are all NULL or NaN appear with ``n = 0`` and NULL statistics.
     """
     counts = _value_counts(stack_series(df, series))
-    grp = Window.partitionBy("series", "grp")
-    ordered = grp.orderBy(F.col("value").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = grp.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    real = F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(F.lit(0))
-    ranked = (counts.withColumn("hi_rank", F.sum(real).over(ordered))
-                    .withColumn("lo_rank", F.col("hi_rank") - real)
-                    .withColumn("n", F.sum(real).over(whole)))
-
-    def at_rank(k: Column) -> Column:
-        return F.max(F.when(F.col("value").isNotNull() & (F.col("lo_rank") <= k) & (k < F.col("hi_rank")),
-                            F.col("value"))).over(whole)
-
+    sizes = counts.groupBy("series", "grp").agg(
+        F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(0)).alias("n"))
+    ranked = _join_groups(_ranked_slices(counts), sizes, "inner")
+    picks, aggs = [], []
     for name, p in zip(("q1", "median", "q3"), QUARTILES):
         pos = F.lit(p) * (F.col("n") - 1)
-        k = F.floor(pos)
-        lower, upper = at_rank(k), at_rank(F.least(k + 1, F.col("n") - 1))
-        ranked = ranked.withColumn(name, F.when(F.col("n") > 0, lower + (pos - k) * (upper - lower)))
-    ranked = ranked.withColumn("iqr", F.col("q3") - F.col("q1"))
-    low_fence = F.col("q1") - 1.5 * F.col("iqr")
-    high_fence = F.col("q3") + 1.5 * F.col("iqr")
-    ranked = (ranked.withColumn("lower_whisker", F.min(F.when(F.col("value") >= low_fence, F.col("value"))).over(whole))
-                    .withColumn("upper_whisker", F.max(F.when(F.col("value") <= high_fence, F.col("value"))).over(whole)))
-    return (ranked.groupBy("series", "grp")
-                  .agg(*[F.first(c).alias(c) for c in
-                         ("n", "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker")])
-                  .select("series", "grp", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker"))
+        k_lo = F.floor(pos)
+        k_hi = F.least(k_lo + 1, F.col("n") - 1)
+        hit_lo = (F.col("lo_rank") <= k_lo) & (k_lo < F.col("hi_rank"))
+        hit_hi = (F.col("lo_rank") <= k_hi) & (k_hi < F.col("hi_rank"))
+        picks += [hit_lo, hit_hi]
+        aggs += [F.max(F.when(hit_lo, F.col("value"))).alias(f"{name}_lo"),
+                 F.max(F.when(hit_hi, F.col("value"))).alias(f"{name}_hi"),
+                 F.first(pos - k_lo).alias(f"{name}_frac")]
+    needed = ranked.filter(F.greatest(*picks))
+    quartiles = needed.groupBy("series", "grp").agg(*aggs)
+    for name in ("q1", "median", "q3"):
+        lo, hi, frac = F.col(f"{name}_lo"), F.col(f"{name}_hi"), F.col(f"{name}_frac")
+        quartiles = quartiles.withColumn(name, lo + frac * (hi - lo))
+    stats = _join_groups(sizes, quartiles.select("series", "grp", "q1", "median", "q3"), "left")
+    fences = stats.select("series", "grp", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("low_fence"),
+                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("high_fence"))
+    whiskers = (_join_groups(counts.filter(F.col("value").isNotNull()), fences, "inner")
+                .groupBy("series", "grp")
+                .agg(F.min(F.when(F.col("value") >= F.col("low_fence"), F.col("value"))).alias("lower_whisker"),
+                     F.max(F.when(F.col("value") <= F.col("high_fence"), F.col("value"))).alias("upper_whisker")))
+    return (_join_groups(stats, whiskers, "left")
+                 .select("series", "grp", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker"))
 
 
 def approx_box_stats(df: DataFrame, series: Sequence[tuple[str, str, str]] = BOX_SERIES,

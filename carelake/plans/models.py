@@ -157,9 +157,10 @@ def score_batch(requests: DataFrame, cost_model_path: str, readmission_model_pat
     spark = requests.sparkSession
     cost_model = forest.load_model(cost_model_path)
     risk_model = forest.load_model(readmission_model_path)
-    cost = scoring.score_cost(cost_model, requests)
-    risk = scoring.score_readmission(risk_model, requests)
-    both = cost.join(risk, "request_id", "inner").select("request_id", "predicted_cost", "readmission_risk", "status")
+    inputs = requests.select("request_id", "age", "gender", "department", "diagnosis_code", "cost")
+    priced = scoring.with_cost_prediction(cost_model, inputs)
+    both = scoring.with_readmission_risk(risk_model, priced).select(
+        "request_id", "predicted_cost", "readmission_risk", "status")
     files.overwrite_table(both, out_path)
     return files.read_table(spark, out_path, columns=["request_id", "predicted_cost", "readmission_risk", "status"])
 
@@ -178,7 +179,8 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = forest.fit_cost_model(silver)
     forest.save_model(fitted.model, path)
     loaded = forest.load_model(path)
-    requests = TB.table(spark, tables_dir, "score_requests")
-    before = scoring.score_cost(fitted.model, requests).withColumnRenamed("predicted_cost", "prediction_before")
-    after = scoring.score_cost(loaded, requests).withColumnRenamed("predicted_cost", "prediction_after")
-    return before.join(after, "request_id", "inner")
+    requests = TB.table(spark, tables_dir, "score_requests").select(
+        "request_id", "age", "gender", "department", "diagnosis_code")
+    before = scoring.with_cost_prediction(fitted.model, requests, "prediction_before", digits=None)
+    both = scoring.with_cost_prediction(loaded, before, "prediction_after", digits=None)
+    return both.select("request_id", "prediction_before", "prediction_after")

@@ -106,9 +106,12 @@ def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*DECODED_COLUMNS)
 
 
-def _window_updates(stream: DataFrame, name: str, with_value_count: bool = False, ts_col: str = "ingestion_timestamp") -> str:
+def _window_updates(stream: DataFrame, name: str, with_value_count: bool = False, ts_col: str = "ingestion_timestamp",
+                    post=None) -> str:
     spark = stream.sparkSession
     stats = windows.sliding_stats(stream, ts_col, with_value_count=with_value_count)
+    if post is not None:
+        stats = post(stats)
     path, checkpoint = scratch_path(spark, name), scratch_path(spark, f"{name}-checkpoint")
     sinks.run_to_end(sinks.start_updates(stats, path, checkpoint))
     return path
@@ -150,9 +153,9 @@ def event_time_window_stats(spark: SparkSession, message_folder: str, glob: str
 def stream_spike_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sliding windows flagged against the Silver cost baseline (3 standard errors)."""
     baseline = column_moments(TB.silver(spark, tables_dir), "cost").first()
-    path = _window_updates(decode.decode_messages(topic(spark, tables_dir)), "spike_windows", with_value_count=True)
-    latest = sinks.latest_versions(spark, path, ["window_start"])
-    return windows.spike_flag(latest, baseline.mean, baseline.stddev).select(
+    path = _window_updates(decode.decode_messages(topic(spark, tables_dir)), "spike_windows", with_value_count=True,
+                           post=lambda stats: windows.spike_flag(stats, baseline.mean, baseline.stddev))
+    return sinks.latest_versions(spark, path, ["window_start"]).select(
         "window_start", "window_end", "avg_cost", "cost_count", "record_count", "is_spike")
 
 
