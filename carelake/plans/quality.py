@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.operators import aggregate, anomaly, distribution
+from carelake.operators import aggregate, anomaly, distribution, landing
 from carelake.operators import quality as Q
 from carelake.plans import tables as T
 from carelake.presets import DIAGNOSIS_CODES, GENDERS, GOLD_RULES, SILVER_RULES
@@ -140,3 +140,18 @@ def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def summary_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed profile of Silver: count, mean, stddev, min and max per numeric or string column."""
     return aggregate.profile_columns(T.silver(spark, tables_dir))
+
+
+def rejected_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files the Bronze ingest refuses, with their rows, source system and arrival time."""
+    return landing.rejected_files(T.landed_rows(spark, tables_dir))
+
+
+def arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source system, days from admission to arrival of its landed rows, and the share over a week late."""
+    return landing.arrival_lag(T.landed_rows(spark, tables_dir))
+
+
+def resent_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze records sent again in a later file, with the first and latest file and what changed."""
+    return landing.resent_records(T.bronze(spark, tables_dir))
