@@ -29,14 +29,14 @@ def start_updates(stream: DataFrame, path: str, checkpoint: str, available_now:
                   on_batch: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Emit the rows that changed in each micro-batch (update mode), tagged with ``batch_id``.
 
-    Each batch is appended to ``path``; a batch replayed after a failure is written again with the
-    same id, and readers keep the newest version per key, so replays do not double count.
+    Each batch is written to its own ``batch_id=N`` folder with overwrite, so a batch replayed after
+    a failure replaces its earlier attempt instead of adding to it; readers keep the newest version
+    per key.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("append").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
         if on_batch is not None:
-            on_batch(tagged, batch_id)
+            on_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     writer = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(write_batch))
@@ -53,5 +53,6 @@ def run_to_end(query: StreamingQuery, timeout_s: float | None = None) -> None:
 def latest_versions(spark: SparkSession, path: str, key: Sequence[str], schema=None) -> DataFrame:
     """The newest emitted version of each key from an update-mode sink folder (keeps ``batch_id``)."""
     df = (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    df = df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return df.withColumn("__rank", F.row_number().over(w)).filter(F.col("__rank") == 1).drop("__rank")
