@@ -30,35 +30,34 @@ INCREMENTAL_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 
 def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFrame, bronze_path: str,
                         lineage_path: str | None = None,
-                        extensions: Sequence[str] = ACCEPTED_EXTENSIONS) -> tuple[DataFrame, list[str]]:
+                        extensions: Sequence[str] = ACCEPTED_EXTENSIONS) -> tuple[DataFrame, DataFrame]:
     """Land admission files into Bronze.
 
-    ``manifest`` lists the arrived files: ``file_name, source_system, loaded_at`` (arrival time,
-    the load clock). Each file is read by its case-insensitive extension (``.csv`` with a header,
-    ``.json`` as JSON Lines) with the declared raw schema; files with any other extension are
-    rejected whole and returned by name. Accepted rows are stamped with their file's arrival time
-    and source system and appended to ``bronze_path`` partitioned by ``ingestion_date``; one
-    lineage step per accepted file is recorded. Returns the appended rows (lazy) and the rejects.
+    ``manifest`` lists the arrived files of ``landing_dir``: ``file_name, source_system, loaded_at``
+    (arrival time, the load clock). Each file is read by its case-insensitive extension (``.csv``
+    with a header, ``.json`` as JSON Lines) with the declared raw schema; files with any other
+    extension are rejected whole. Accepted rows are stamped with their file's arrival time and
+    source system and appended to ``bronze_path`` partitioned by ``ingestion_date``; one lineage
+    step per accepted file is recorded. Returns the appended rows and the rejected files (both
+    lazy; the rejects are the manifest rows of refused files).
     """
-    names = [r.file_name for r in manifest.select("file_name").distinct().collect()]
-    paths = [f"{landing_dir.rstrip('/')}/{n}" for n in sorted(names)]
     readers = {e.lower(): e.lower() for e in extensions}
-    rows, rejected_paths = files.scan_by_extension(spark, paths, RAW_ADMISSION_SCHEMA, readers)
-    rejected = [p.rsplit("/", 1)[-1] for p in rejected_paths]
+    rows = files.scan_by_extension(spark, landing_dir, RAW_ADMISSION_SCHEMA, readers)
+    accepted = cleanse.accepted_file("file_name", extensions)
+    rejected = manifest.filter(~accepted)
     if rows is None:
         return spark.createDataFrame([], BRONZE_SCHEMA), rejected
-    meta = manifest.select(F.col("file_name").alias("_landed_file"), "source_system", "loaded_at")
+    meta = manifest.filter(accepted).select(F.col("file_name").alias("_landed_file"), "source_system", "loaded_at")
     joined = rows.join(meta, on="_landed_file", how="inner")
     bronze_rows = cleanse.stamp_ingestion(joined.select(*RAW_COLUMNS, "source_system", "loaded_at"),
                                           F.col("source_system"), F.col("loaded_at")).select(*BRONZE_COLUMNS)
     files.append_partitioned(bronze_rows, bronze_path)
     if lineage_path:
-        accepted = meta.filter(cleanse.accepted_file("_landed_file", extensions))
-        steps = accepted.select(
+        steps = meta.select(
             F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
             F.concat(F.lit(landing_dir.rstrip("/") + "/"), "_landed_file").alias("source"),
             F.lit(BRONZE_NAME).alias("target"), F.lit("ingestion").alias("type"),
-            F.concat(F.lit("Raw "), F.regexp_extract("_landed_file", r"\.([^.]*)$", 1),
+            F.concat(F.lit("Raw "), F.lower(F.regexp_extract("_landed_file", r"\.([^.]*)$", 1)),
                      F.lit(" file appended to bronze")).alias("description"))
         lineage_log.record_frame(steps, lineage_path)
     return bronze_rows, rejected

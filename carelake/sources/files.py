@@ -16,61 +16,64 @@ from carelake.functions import file_extension
 _CSV_NULL_MARKER = "\u0000"
 
 
+def extension_glob(ext: str) -> str:
+    """Case-insensitive file-name glob for one extension, e.g. ``*.[cC][sS][vV]``."""
+    return "*." + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in ext)
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
-             keep_empty_strings: bool | None = None) -> DataFrame:
+             keep_empty_strings: bool | None = None, glob: str | None = None) -> DataFrame:
     """Read CSV files with a header row; types are inferred unless a schema is given.
 
     Values come back as written (no whitespace stripping, RFC 4180 quoting). An unquoted empty
     field is NULL; a quoted empty field ``""`` stays an empty string when ``keep_empty_strings``
-    is set (the default with a declared schema) and is NULL otherwise.
+    is set (the default with a declared schema) and is NULL otherwise. ``glob`` filters the file
+    names of a folder.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE").option("escape", '"')
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if keep_empty_strings if keep_empty_strings is not None else schema is not None:
         reader = reader.option("nullValue", _CSV_NULL_MARKER)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(list(paths) if not isinstance(paths, str) else paths)
 
 
-def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None) -> DataFrame:
+def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType | None = None,
+              glob: str | None = None) -> DataFrame:
     """Read JSON Lines files; types are inferred unless a schema is given. NaN tokens are accepted."""
     reader = spark.read.option("allowNonNumericNumbers", True)
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
     if schema is not None:
         reader = reader.schema(schema)
-    else:
-        reader = reader.option("primitivesAsString", False)
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
-def scan_by_extension(spark: SparkSession, paths: Sequence[str], schema: T.StructType,
-                      readers: dict[str, str] | None = None) -> tuple[DataFrame | None, list[str]]:
-    """Read files with the reader chosen by their case-insensitive extension.
+def scan_by_extension(spark: SparkSession, folder: str, schema: T.StructType,
+                      readers: dict[str, str] | None = None) -> DataFrame | None:
+    """Read the files of a landing folder with the reader chosen by their case-insensitive extension.
 
     ``readers`` maps an extension to ``'csv'`` or ``'json'`` (default: ``.csv`` and ``.json``).
-    Every accepted file is read in one scan per format with the declared ``schema``; the rows of
-    both formats are combined by column name and get a ``_landed_file`` column (the file name).
-    Returns the rows (``None`` when no file is accepted) and the rejected paths.
+    Each format is one scan of the folder filtered by a case-insensitive name glob, with the
+    declared ``schema``; Spark lists the folder, so no file list passes through the driver.
+    Rows of all formats are combined by column name and get ``_landed_file`` (the file name).
+    Files with any other extension are not read. ``None`` when no reader is configured.
     """
     readers = readers or {"csv": "csv", "json": "json"}
-    groups: dict[str, list[str]] = {}
-    rejected = []
-    for p in paths:
-        ext = p.rsplit("/", 1)[-1].rsplit(".", 1)[-1].lower() if "." in p.rsplit("/", 1)[-1] else ""
-        fmt = readers.get(ext)
-        if fmt is None:
-            rejected.append(p)
-        else:
-            groups.setdefault(fmt, []).append(p)
     frames = []
-    for fmt, files in sorted(groups.items()):
-        df = scan_csv(spark, files, schema) if fmt == "csv" else scan_json(spark, files, schema)
+    for ext, fmt in sorted(readers.items()):
+        glob = extension_glob(ext)
+        df = (scan_csv(spark, folder, schema, glob=glob) if fmt == "csv"
+              else scan_json(spark, folder, schema, glob=glob))
         frames.append(df.withColumn("_landed_file", F.col("_metadata.file_name")))
     if not frames:
-        return None, rejected
+        return None
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out, rejected
+    return out
 
 
 def accepted_extension(df: DataFrame, file_col: str, extensions: Sequence[str]) -> DataFrame:

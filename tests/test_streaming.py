@@ -3,7 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from carelake.presets import RAW_MESSAGE_SCHEMA
 from carelake.session import scratch_path
