@@ -10,9 +10,10 @@ from carelake.functions.columns import (
     normalized_text,
     sha256_hex,
     utc_date,
+    utc_text,
 )
 
 __all__ = [
     "age_band", "clock_literal", "file_extension", "hash_bucket", "hours_between", "is_number",
-    "normalized_text", "sha256_hex", "utc_date",
+    "normalized_text", "sha256_hex", "utc_date", "utc_text",
 ]

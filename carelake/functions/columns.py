@@ -28,6 +28,11 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def utc_text(ts: str | Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS") -> Column:
+    """A timestamp rendered as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), pattern)
+
+
 def hours_between(later: str | Column, earlier: str | Column) -> Column:
     """Fractional hours from ``earlier`` to ``later``."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(_MICROS_PER_HOUR))

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import utc_text
 from carelake.operators import cleanse
 from carelake.operators.aggregate import summarize_groups
 from carelake.operators.upsert import cluster_by_key as clustered, merge_upsert as upsert
@@ -54,7 +55,7 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFra
     files.append_partitioned(bronze_rows, bronze_path)
     if lineage_path:
         steps = meta.select(
-            F.date_format("loaded_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("timestamp"),
+            utc_text("loaded_at").alias("timestamp"),
             F.concat(F.lit(landing_dir.rstrip("/") + "/"), "_landed_file").alias("source"),
             F.lit(BRONZE_NAME).alias("target"), F.lit("ingestion").alias("type"),
             F.concat(F.lit("Raw "), F.lower(F.regexp_extract("_landed_file", r"\.([^.]*)$", 1)),

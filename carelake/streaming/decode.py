@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from carelake.functions import utc_date
 from carelake.presets import DECODED_COLUMNS, MESSAGE_SCHEMA
 
-# Event-time text formats seen on the bus: "yyyy-MM-dd HH:mm:ss" and "yyyy-MM-ddTHH:mm:ssZ" (UTC).
-EVENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss'Z'"]
+# Event-time text formats seen on the bus, both UTC: "yyyy-MM-dd HH:mm:ss" and "yyyy-MM-ddTHH:mm:ssZ".
+# A "Z" is appended to the first before parsing so that both carry their zone explicitly.
+EVENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ssX", "yyyy-MM-dd'T'HH:mm:ssX"]
 
 
 def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -36,7 +37,11 @@ def stamp_stream(decoded: DataFrame, source_system: str | Column = "topic") -> D
 
 
 def event_time(column: str = "timestamp") -> Column:
-    """Event time parsed from the message text (either bus format, UTC); NULL when empty or unparseable."""
+    """Event time parsed from the message text (either bus format, UTC); NULL when empty or unparseable.
+
+    The zone is part of the parsed text, so the result does not depend on the session time zone.
+    """
     text = F.trim(F.col(column))
-    parsed = [F.try_to_timestamp(text, F.lit(fmt)) for fmt in EVENT_TIME_FORMATS]
+    parsed = [F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit(EVENT_TIME_FORMATS[0])),
+              F.try_to_timestamp(text, F.lit(EVENT_TIME_FORMATS[1]))]
     return F.when(text != "", F.coalesce(*parsed))
