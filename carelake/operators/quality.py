@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,3 +119,39 @@ def report_entry(df: DataFrame, rules: Sequence[Rule], layer: str,
         ok = ok & (F.col(f"v{i}") == 0)
     return counts.select(clock_literal(clock).alias("report_time"), F.lit(layer).alias("layer"),
                          ok.alias("success"), F.map_from_arrays(F.array(*keys), F.array(*values)).alias("metrics"))
+
+
+@dataclass
+class SuiteOutcome:
+    """Result of one suite evaluated in a single pass: rows checked and violations per rule."""
+
+    rules: list
+    rows: int
+    violations: list[int]
+
+    @property
+    def success(self) -> bool:
+        return all(v == 0 for v in self.violations)
+
+    def failed_rules(self) -> int:
+        return sum(v > 0 for v in self.violations)
+
+    def results_frame(self, spark: SparkSession) -> DataFrame:
+        """The rule rows as ``suite_results`` returns them."""
+        data = [(i, c, k, v, v == 0, self.success) for i, ((c, k, _), v) in enumerate(zip(self.rules, self.violations), 1)]
+        return spark.createDataFrame(data, "rule_no int, column_name string, rule string, violations bigint, "
+                                           "success boolean, layer_success boolean")
+
+    def report_frame(self, spark: SparkSession, layer: str, clock: dt.datetime | Column | None = None) -> DataFrame:
+        """One quality-report row, as ``report_entry`` builds it."""
+        metrics = {"rows": float(self.rows)}
+        metrics.update({f"{c}.{k}": float(v) for (c, k, _), v in zip(self.rules, self.violations)})
+        row = spark.createDataFrame([(layer, self.success, metrics)],
+                                    "layer string, success boolean, metrics map<string,double>")
+        return row.select(clock_literal(clock).alias("report_time"), "layer", "success", "metrics")
+
+
+def evaluate_suite(df: DataFrame, rules: Sequence[Rule]) -> SuiteOutcome:
+    """Run a rule suite in one aggregate pass and bring back its single result row."""
+    r = suite_counts(df, rules).first()
+    return SuiteOutcome(list(rules), int(r["rows"]), [int(r[f"v{i}"]) for i in range(1, len(rules) + 1)])

@@ -14,11 +14,10 @@ from carelake.operators.anomaly import zscore_anomalies
 from carelake.plans import layers
 from carelake.plans import tables as TB
 from carelake.plans.models import refresh_cost_model
-from carelake.plans.quality import store_layer_reports
 from carelake.operators import quality as Q
 from carelake.presets import GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
-from carelake.sources import lineage_log
+from carelake.sources import lineage_log, reports
 
 log = logging.getLogger(__name__)
 
@@ -72,19 +71,18 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
         state["gold"] = layers.refresh_gold(state["silver"], ws.gold, clock, ws.lineage)
         return state["gold"].count()
 
+    def validate(layer: str, table: DataFrame, rules) -> tuple[int, bool]:
+        outcome = Q.evaluate_suite(table, rules)
+        reports.save_reports(outcome.report_frame(spark, layer, clock), ws.reports)
+        lineage_log.record_step(spark, ws.lineage, f"lake://{layer}/admissions", "lake://quality/reports",
+                                "validation", f"{layer} expectations", clock)
+        return outcome.failed_rules(), outcome.success
+
     def silver_validation():
-        rows = Q.suite_results(state["silver"], SILVER_RULES).collect()
-        store_layer_reports_once()
-        return sum(not r.success for r in rows), all(r.success for r in rows)
+        return validate("silver", state["silver"], SILVER_RULES)
 
     def gold_validation():
-        rows = Q.suite_results(state["gold"], GOLD_RULES).collect()
-        return sum(not r.success for r in rows), all(r.success for r in rows)
-
-    def store_layer_reports_once():
-        store_layer_reports(spark, state["silver"], state["gold"], ws.reports, clock)
-        lineage_log.record_step(spark, ws.lineage, layers.SILVER_NAME, "lake://quality/reports", "validation",
-                                "Silver and gold expectations", clock)
+        return validate("gold", state["gold"], GOLD_RULES)
 
     def cost_model():
         return refresh_cost_model(state["silver"], ws.model, lineage_path=ws.lineage).first().n_train

@@ -114,19 +114,22 @@ def run_quality_gate(silver_rows: DataFrame, gold_rows: DataFrame, report_path:
                      fail_on_error: bool = False) -> DataFrame:
     """Validate Silver and Gold, store both reports, and raise afterwards if asked to and a rule failed.
 
-    The rule results (eight small rows) are materialised once and reused for the verdict.
+    Each suite is one aggregate pass; its single result row yields both the rule rows and the
+    stored report.
     """
     spark = silver_rows.sparkSession
-    results = (Q.suite_results(silver_rows, SILVER_RULES).withColumn("layer", F.lit("silver"))
-               .unionByName(Q.suite_results(gold_rows, GOLD_RULES).withColumn("layer", F.lit("gold"))))
-    rows = results.collect()
-    table = spark.createDataFrame(rows, results.schema).select(
-        "layer", "rule_no", "column_name", "rule", "violations", "success", "layer_success")
-    store_layer_reports(spark, silver_rows, gold_rows, report_path, clock)
-    if fail_on_error and not all(r.success for r in rows):
-        failed = [f"{r.layer}.{r.column_name}.{r.rule}" for r in rows if not r.success]
+    outcomes = {"silver": Q.evaluate_suite(silver_rows, SILVER_RULES), "gold": Q.evaluate_suite(gold_rows, GOLD_RULES)}
+    entries = [o.report_frame(spark, layer, clock) for layer, o in outcomes.items()]
+    reports.save_reports(entries[0].unionByName(entries[1]), report_path)
+    table = None
+    for layer, o in outcomes.items():
+        part = o.results_frame(spark).withColumn("layer", F.lit(layer))
+        table = part if table is None else table.unionByName(part)
+    if fail_on_error and not all(o.success for o in outcomes.values()):
+        failed = [f"{layer}.{c}.{k}" for layer, o in outcomes.items()
+                  for (c, k, _), v in zip(o.rules, o.violations) if v > 0]
         raise QualityGateError(f"quality rules failed: {', '.join(failed)}")
-    return table
+    return table.select("layer", "rule_no", "column_name", "rule", "violations", "success", "layer_success")
 
 
 def quality_gate(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,28 @@ def test_reports_are_appended(spark):
     stored = reports.read_reports(spark, path).collect()
     assert len(stored) == 2 and all(r.success is False for r in stored)
     assert stored[0].metrics == {"rows": 2.0, "patient_count.between": 1.0, "total_billing.between": 0.0}
+
+
+def test_gate_raises_after_storing_reports(spark):
+    import pytest
+
+    from carelake.plans.quality import QualityGateError, run_quality_gate
+
+    silver = silver_rows(spark)
+    gold = spark.createDataFrame([(5, 100.0)], "patient_count long, total_billing double")
+    path = scratch_path(spark, "gate")
+    table = run_quality_gate(silver, gold, path, dt.datetime(2024, 1, 1))
+    assert table.count() == 8 and table.filter("layer = 'gold'").first().layer_success is True
+    with pytest.raises(QualityGateError):
+        run_quality_gate(silver, gold, path, dt.datetime(2024, 1, 2), fail_on_error=True)
+    assert reports.read_reports(spark, path).count() == 4
+
+
+def test_suite_outcome_matches_lazy_results(spark):
+    silver = silver_rows(spark)
+    outcome = Q.evaluate_suite(silver, SILVER_RULES)
+    lazy = [tuple(r) for r in Q.suite_results(silver, SILVER_RULES).orderBy("rule_no").collect()]
+    assert [tuple(r) for r in outcome.results_frame(spark).collect()] == lazy
+    clock = dt.datetime(2024, 1, 1)
+    assert outcome.report_frame(spark, "silver", clock).first().asDict() == \
+        Q.report_entry(silver, SILVER_RULES, "silver", clock).first().asDict()
