@@ -1,10 +1,9 @@
 , aged AS (SELECT gender, CAST(age AS DOUBLE) AS x FROM silver WHERE age IS NOT NULL),
 bounds AS (SELECT min(x) AS lo, max(x) AS hi FROM aged),
 binned AS (
-    SELECT gender,
-           CAST(CASE WHEN b.hi > b.lo THEN least(floor((x - b.lo) * 30 / (b.hi - b.lo)) + 1, 30) ELSE 1 END AS INTEGER) AS bin,
-           b.lo, b.hi
-    FROM aged, bounds b
+    SELECT gender, lo, hi,
+           CAST(CASE WHEN hi > lo THEN least(floor((x - lo) * 30 / (hi - lo)) + 1, 30) ELSE 1 END AS INTEGER) AS bin
+    FROM (SELECT gender, x, (SELECT lo FROM bounds) AS lo, (SELECT hi FROM bounds) AS hi FROM aged)
 )
 SELECT gender, bin, lo + (bin - 1) * ((hi - lo) / 30) AS bin_start, lo + bin * ((hi - lo) / 30) AS bin_end,
        count(*) AS count

@@ -48,9 +48,9 @@ moments AS (
 ),
 flagged AS (
     SELECT s.*,
-           CASE WHEN s.cost IS NOT NULL AND NOT isnan(s.cost) AND m.stddev > 0
-                THEN (s.cost - m.mean) / m.stddev END AS cost_zscore
-    FROM silver s, moments m
+           CASE WHEN s.cost IS NOT NULL AND NOT isnan(s.cost) AND (SELECT stddev FROM moments) > 0
+                THEN (s.cost - (SELECT mean FROM moments)) / (SELECT stddev FROM moments) END AS cost_zscore
+    FROM silver s
 ),
 zscored AS (
     SELECT *, coalesce(abs(cost_zscore) > 3.0, false) AS cost_is_anomaly FROM flagged
@@ -111,7 +111,7 @@ stream_bronze AS (
 ),
 sliding_windows AS (
     SELECT date_trunc('minute', ingestion_timestamp) - to_minutes(k) AS window_start, cost
-    FROM decoded, range(5) AS r(k)
+    FROM (SELECT ingestion_timestamp, cost, unnest(range(5)) AS k FROM decoded)
 ),
 window_stats AS (
     SELECT window_start, window_start + INTERVAL 5 MINUTE AS window_end,

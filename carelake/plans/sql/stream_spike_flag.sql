@@ -1,4 +1,5 @@
-SELECT w.window_start, w.window_end, w.avg_cost, w.cost_count, w.record_count,
-       coalesce(abs(w.avg_cost - m.mean) > 3 * (CASE WHEN w.cost_count > 0 AND m.stddev > 0
-                                                     THEN m.stddev / sqrt(w.cost_count) END), false) AS is_spike
-FROM window_stats w, moments m
+SELECT window_start, window_end, avg_cost, cost_count, record_count,
+       coalesce(abs(avg_cost - (SELECT mean FROM moments))
+                > 3 * (CASE WHEN cost_count > 0 AND (SELECT stddev FROM moments) > 0
+                            THEN (SELECT stddev FROM moments) / sqrt(cost_count) END), false) AS is_spike
+FROM window_stats

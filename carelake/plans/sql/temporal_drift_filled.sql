@@ -1,7 +1,7 @@
 , days AS (
-    SELECT CAST(d AS DATE) AS admission_date
-    FROM (SELECT min(admission_date) AS lo, max(admission_date) AS hi FROM day_counts) b,
-         generate_series(CAST(b.lo AS TIMESTAMP), CAST(b.hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+    SELECT CAST(unnest(generate_series(CAST((SELECT min(admission_date) FROM day_counts) AS TIMESTAMP),
+                                       CAST((SELECT max(admission_date) FROM day_counts) AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS admission_date
 ), filled AS (
     SELECT d.admission_date, coalesce(c.count, 0) AS count
     FROM days d LEFT JOIN day_counts c ON c.admission_date = d.admission_date
