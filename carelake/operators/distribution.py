@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelake.functions import is_number
+from carelake.session import cut_lineage
 
 QUARTILES = (0.25, 0.5, 0.75)
 BOX_SERIES = (("age_by_gender", "gender", "age"), ("cost_by_department", "department", "cost"))
@@ -87,12 +88,13 @@ def _ranked_slices(counts: DataFrame) -> DataFrame:
 def box_stats(df: DataFrame, series: Sequence[tuple[str, str, str]] = BOX_SERIES) -> DataFrame:
     """Exact quartiles (linear interpolation at ``p(n-1)``), IQR and whiskers per (series, group).
 
-    Values are counted per distinct value (a partial aggregate), ranked with the distributed
-    order statistic of ``_ranked_slices``, and only the few rows holding a needed rank are
-    gathered per group. Whiskers are conditional min/max aggregates against the group's fences.
-    Groups whose values are all NULL or NaN appear with ``n = 0`` and NULL statistics.
+    Values are counted per distinct value (a partial aggregate) and that table is checkpointed,
+    since ranking, group sizes and whiskers all read it. It is ranked with the distributed order
+    statistic of ``_ranked_slices``, and only the few rows holding a needed rank are gathered per
+    group. Whiskers are conditional min/max aggregates against the group's fences. Groups whose
+    values are all NULL or NaN appear with ``n = 0`` and NULL statistics.
     """
-    counts = _value_counts(stack_series(df, series))
+    counts = cut_lineage(_value_counts(stack_series(df, series)))
     sizes = counts.groupBy("series", "grp").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("cnt")).otherwise(0)).alias("n"))
     ranked = _join_groups(_ranked_slices(counts), sizes, "inner")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelake.operators import aggregate, distribution
 from carelake.plans import tables as T
+from carelake.session import cut_lineage
 
 
 def executive_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def approx_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows beyond 1.5 IQR of their group for both box-plot series."""
-    silver = T.silver(spark, tables_dir)
+    silver = cut_lineage(T.silver(spark, tables_dir))
     return distribution.box_outliers(silver, distribution.box_stats(silver))
 
 
