@@ -106,3 +106,24 @@ def test_event_time_formats(spark):
     df = spark.createDataFrame([("2024-12-01 10:00:00",), ("2024-12-01T10:00:00Z",), ("",), (None,), ("junk",)], "timestamp string")
     got = [r.t for r in df.select(decode.event_time().alias("t")).collect()]
     assert got[0] == got[1] == dt.datetime(2024, 12, 1, 10) and got[2:] == [None, None, None]
+
+
+def test_event_time_windows_drop_events_behind_watermark(spark):
+    from carelake.plans.streams import event_time_window_stats
+
+    arrival = dt.datetime(2024, 12, 2, 0, 0)
+
+    def ev(offset, event, cost):
+        return message(offset, arrival + dt.timedelta(seconds=offset), {"cost": cost, "timestamp": event})
+
+    first = [ev(1, "2024-12-01 12:00:00", 10.0), ev(2, "2024-12-01 12:20:00", 20.0)]
+    second = [ev(3, "2024-12-01T12:15:00Z", 30.0)]
+    # Third batch: an event 80 minutes behind the newest, behind the watermark (12:10), so dropped.
+    third = [ev(4, "2024-12-01 11:00:00", 99.0), ev(5, "", 1.0)]
+    folder = write_batches(spark, [first, second, third])
+    out = event_time_window_stats(spark, folder, max_files_per_trigger=1).collect()
+    starts = {r.window_start for r in out}
+    assert dt.datetime(2024, 12, 1, 10, 56) not in starts and dt.datetime(2024, 12, 1, 11, 0) not in starts
+    at_1215 = [r for r in out if r.window_start == dt.datetime(2024, 12, 1, 12, 15)][0]
+    assert at_1215.record_count == 1 and at_1215.avg_cost == 30.0
+    assert sum(r.record_count for r in out) == 3 * 5
