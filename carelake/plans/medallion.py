@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,12 +97,14 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
               ("silver_validation", silver_validation), ("gold_validation", gold_validation),
               ("cost_model", cost_model), ("scoring", sample_score)]
     for step, (name, fn) in enumerate(stages, 1):
+        started = time.perf_counter()
         try:
             out = fn()
         except Exception:
             log.exception("stage %s failed", name)
             results.append((step, name, False, None))
             break
+        log.info("stage %s finished in %.2f s", name, time.perf_counter() - started)
         if isinstance(out, tuple):
             results.append((step, name, bool(out[1]), int(out[0])))
         else:
