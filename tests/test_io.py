@@ -70,3 +70,16 @@ def test_scan_prunes_columns_and_pushes_filters(spark, small_dir):
 def test_cluster_keeps_rows(spark):
     df = spark.createDataFrame([(f"P{i % 97}", "S" + str(i % 3)) for i in range(500)], "patient_id string, source_system string")
     assert sorted(tuple(r) for r in cluster_by_key(df).collect()) == sorted(tuple(r) for r in df.collect())
+
+
+def test_latest_row_is_limited_before_the_shuffle(spark, small_dir):
+    plan = TB.silver(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("WindowGroupLimit", plan.index("Exchange hashpartitioning(patient_id"))
+    assert "Partial" in plan[partial:partial + 400]
+
+
+def test_zscore_needs_no_join(spark, small_dir):
+    from carelake.operators.anomaly import zscore_anomalies
+
+    plan = zscore_anomalies(TB.silver(spark, small_dir), "cost")._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "CartesianProduct" not in plan and "Subquery" in plan
