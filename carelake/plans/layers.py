@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +21,15 @@ from carelake.presets import (
 from carelake.session import cut_lineage, scratch_path
 from carelake.sources import files, lineage_log
 
+log = logging.getLogger(__name__)
+
 BRONZE_NAME = "lake://bronze/admissions"
 SILVER_NAME = "lake://silver/admissions"
 GOLD_NAME = "lake://gold/admissions_summary"
 # Cutoff between the "previous" and the "current" load in the incremental jobs.
 INCREMENTAL_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
+# How many rejected file names an ingest names in its warning (the full list is returned).
+REJECT_LOG_NAMES = 20
 
 
 # ---------------------------------------------------------------- Bronze
@@ -46,6 +51,10 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFra
     rows = files.scan_by_extension(spark, landing_dir, RAW_ADMISSION_SCHEMA, readers)
     accepted = cleanse.accepted_file("file_name", extensions)
     rejected = manifest.filter(~accepted)
+    sample = [r.file_name for r in rejected.select("file_name").limit(REJECT_LOG_NAMES).collect()]
+    if sample:
+        log.warning("rejected landed files (extension not in %s): %s%s", list(extensions), ", ".join(sample),
+                    " ..." if len(sample) == REJECT_LOG_NAMES else "")
     if rows is None:
         return spark.createDataFrame([], BRONZE_SCHEMA), rejected
     meta = manifest.filter(accepted).select(F.col("file_name").alias("_landed_file"), "source_system", "loaded_at")
