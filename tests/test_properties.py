@@ -14,7 +14,7 @@ KEYS = st.sampled_from(["a", "b", " b", "B", "c ", None, "  ", "é"])
 ROWS = st.lists(st.tuples(KEYS, st.integers(0, 3), st.integers(0, 5), st.sampled_from(["f.csv", "g.csv"])),
                 min_size=0, max_size=25)
 SCHEMA = "patient_id string, ingestion_timestamp timestamp, record_id long, source_file string"
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=40, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 def to_rows(raw):
