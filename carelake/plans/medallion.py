@@ -18,7 +18,7 @@ from carelake.plans.models import refresh_cost_model
 from carelake.operators import quality as Q
 from carelake.presets import GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
-from carelake.sources import lineage_log, reports
+from carelake.sources import files, lineage_log, reports
 
 log = logging.getLogger(__name__)
 
@@ -44,25 +44,31 @@ class Workspace:
 
 
 def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
-                  clock: dt.datetime | None = None) -> DataFrame:
+                  clock: dt.datetime | None = None, bronze_since: dt.datetime | None = None) -> DataFrame:
     """Run the stages in order and return one row per stage reached: ``step, stage, success, rows``.
 
     A stage that raises ends the run (it appears with ``success`` false); the validations report
     their verdict without stopping the run. A lineage step is recorded after each layer.
+
+    Runs against an existing workspace are incremental: the landed rows are appended to its Bronze
+    and upserted into its Silver. With ``bronze_since`` the Silver stage reads only the Bronze
+    loads at or after that time (its date folders are pruned); without it, all of Bronze.
+    Stage 1 counts the rows appended by this run.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc)
     results: list[tuple[int, str, bool, int | None]] = []
     state: dict = {}
 
     def bronze():
-        appended = layers.ingest_landed_rows(landed, ws.bronze)
+        before = layers.read_bronze(spark, ws.bronze).count() if files.table_exists(spark, ws.bronze) else 0
+        layers.ingest_landed_rows(landed, ws.bronze)
         lineage_log.record_step(spark, ws.lineage, "lake://landing/admissions", layers.BRONZE_NAME, "ingestion",
                                 "Landed csv and json files appended to bronze", clock)
-        return spark.read.parquet(ws.bronze).count() if appended is not None else 0
+        return layers.read_bronze(spark, ws.bronze).count() - before
 
     def silver():
-        state["silver"] = layers.refine_into_silver(spark, layers.read_bronze(spark, ws.bronze), ws.silver,
-                                                    ws.lineage)
+        bronze_rows = layers.read_bronze(spark, ws.bronze, since=bronze_since)
+        state["silver"] = layers.refine_into_silver(spark, bronze_rows, ws.silver, ws.lineage)
         return state["silver"].count()
 
     def anomalies():
