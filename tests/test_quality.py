@@ -90,3 +90,18 @@ def test_suite_outcome_matches_lazy_results(spark):
     clock = dt.datetime(2024, 1, 1)
     assert outcome.report_frame(spark, "silver", clock).first().asDict() == \
         Q.report_entry(silver, SILVER_RULES, "silver", clock).first().asDict()
+
+
+def test_quality_report_job_matches_rule_rows(spark, odd_dir):
+    from carelake.plans import quality as jobs
+    from carelake.plans import tables as TB
+
+    stored = {r.layer: r for r in jobs.quality_report(spark, odd_dir).collect()}
+    assert set(stored) == {"silver", "gold"}
+    assert stored["silver"].report_time == stored["gold"].report_time
+    for layer, job, table in (("silver", jobs.validate_silver, TB.silver), ("gold", jobs.validate_gold, TB.gold)):
+        rules = job(spark, odd_dir).collect()
+        expected = {f"{r.column_name}.{r.rule}": float(r.violations) for r in rules}
+        expected["rows"] = float(table(spark, odd_dir).count())
+        assert stored[layer].metrics == expected
+        assert stored[layer].success == rules[0].layer_success
