@@ -15,6 +15,7 @@ from carelake.operators.anomaly import zscore_anomalies
 from carelake.plans import layers
 from carelake.plans import tables as TB
 from carelake.plans.models import refresh_cost_model
+from carelake.plans.quality import QualityGateError
 from carelake.operators import quality as Q
 from carelake.presets import GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
@@ -44,7 +45,8 @@ class Workspace:
 
 
 def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
-                  clock: dt.datetime | None = None, bronze_since: dt.datetime | None = None) -> DataFrame:
+                  clock: dt.datetime | None = None, bronze_since: dt.datetime | None = None,
+                  fail_on_error: bool = False) -> DataFrame:
     """Run the stages in order and return one row per stage reached: ``step, stage, success, rows``.
 
     A stage that raises ends the run (it appears with ``success`` false); the validations report
@@ -53,7 +55,8 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
     Runs against an existing workspace are incremental: the landed rows are appended to its Bronze
     and upserted into its Silver. With ``bronze_since`` the Silver stage reads only the Bronze
     loads at or after that time (its date folders are pruned); without it, all of Bronze.
-    Stage 1 counts the rows appended by this run.
+    Stage 1 counts the rows appended by this run. With ``fail_on_error`` a validation whose rules
+    fail raises after its report is stored, which marks the stage failed and ends the run.
     """
     clock = clock or dt.datetime.now(dt.timezone.utc)
     results: list[tuple[int, str, bool, int | None]] = []
@@ -83,6 +86,8 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
         reports.save_reports(outcome.report_frame(spark, layer, clock), ws.reports)
         lineage_log.record_step(spark, ws.lineage, f"lake://{layer}/admissions", "lake://quality/reports",
                                 "validation", f"{layer} expectations", clock)
+        if fail_on_error and not outcome.success:
+            raise QualityGateError(f"{layer} validation failed {outcome.failed_rules()} rule(s)")
         return outcome.failed_rules(), outcome.success
 
     def silver_validation():

@@ -33,3 +33,10 @@ def test_failed_stage_stops_the_run(spark, small_dir):
     broken = TB.landed_rows(spark, small_dir).drop("patient_id")
     rows = medallion.run_medallion(spark, broken, medallion.Workspace.fresh(spark)).collect()
     assert [(r.stage, r.success) for r in rows] == [("bronze", False)]
+
+
+def test_fail_on_error_stops_after_silver_validation(spark, small_dir):
+    ws = medallion.Workspace.fresh(spark)
+    rows = medallion.run_medallion(spark, TB.landed_rows(spark, small_dir), ws, fail_on_error=True).collect()
+    assert [r.stage for r in rows][-1] == "silver_validation" and rows[-1].success is False
+    assert spark.read.json(ws.reports).filter("layer = 'silver'").count() == 1
