@@ -19,7 +19,7 @@ from carelake.plans.quality import QualityGateError
 from carelake.operators import quality as Q
 from carelake.presets import GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
-from carelake.sources import files, lineage_log, reports
+from carelake.sources import lineage_log, reports
 
 log = logging.getLogger(__name__)
 
@@ -63,11 +63,10 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
     state: dict = {}
 
     def bronze():
-        before = layers.read_bronze(spark, ws.bronze).count() if files.table_exists(spark, ws.bronze) else 0
-        layers.ingest_landed_rows(landed, ws.bronze)
+        appended = layers.ingest_landed_rows(landed, ws.bronze)
         lineage_log.record_step(spark, ws.lineage, "lake://landing/admissions", layers.BRONZE_NAME, "ingestion",
                                 "Landed csv and json files appended to bronze", clock)
-        return layers.read_bronze(spark, ws.bronze).count() - before
+        return appended.count()
 
     def silver():
         bronze_rows = layers.read_bronze(spark, ws.bronze, since=bronze_since)
