@@ -55,9 +55,10 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048, huge: int =
             return [a for a, _ in words.tokenizer.encode(part, add_special_tokens=False).offsets]
 
         def work(keys, texts):
-            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False)
-            n = words.counts(pc.if_else(long, pa.scalar(None, texts.type), texts))
-            for k in np.flatnonzero(long.to_numpy(zero_copy_only=False)):
+            long = pc.fill_null(pc.greater(pc.utf8_length(texts), huge), False).to_numpy(zero_copy_only=False)
+            n = np.zeros(len(texts), np.int64)
+            n[~long] = words.counts(texts.filter(pa.array(~long)))
+            for k in np.flatnonzero(long):
                 n[k] = count_in_chunks(texts[int(k)].as_py(), starts_of)
             return [keys, pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64()), n]
 
