@@ -36,7 +36,8 @@ def brute_force(rows, least):
     def unit(v):
         if not v or any(e is None or not math.isfinite(e) for e in v) or not any(v):
             return None
-        return np.array(v) / np.linalg.norm(v)
+        v = np.array(v) / max(map(abs, v))
+        return v / np.linalg.norm(v)
 
     units = {i: unit(v) for i, v in rows}
     near = {i: [j for j in units if units[i] is not None and units[j] is not None and len(units[i]) == len(units[j])
