@@ -26,10 +26,13 @@ def category_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     known = freq.filter(F.col("value").isNotNull())
     w = Window.partitionBy("column_name").orderBy(F.col("frequency").desc(), F.col("value").asc())
     ranked = known.withColumn("idx", (F.row_number().over(w) - 1).cast("int"))
-    sizes = known.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("idx"))
-    nulls = (F.broadcast(sizes).join(freq.filter(F.col("value").isNull()), "column_name", "left")
-             .select("column_name", F.lit(None).cast("string").alias("value"),
-                     F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), "idx"))
+    # One row per column, also for a column that holds only NULLs or has no rows at all.
+    named = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    sizes = freq.groupBy("column_name").agg(F.count("value").cast("int").alias("idx"),
+                                            F.sum(F.when(F.col("value").isNull(), F.col("frequency"))).alias("frequency"))
+    nulls = named.join(sizes, "column_name", "left").select(
+        "column_name", F.lit(None).cast("string").alias("value"),
+        F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"), F.coalesce("idx", F.lit(0)).alias("idx"))
     return ranked.select("column_name", "value", "frequency", "idx").unionByName(nulls)
 
 

@@ -28,15 +28,14 @@ SILVER_NAME = "lake://silver/admissions"
 GOLD_NAME = "lake://gold/admissions_summary"
 # Cutoff between the "previous" and the "current" load in the incremental jobs.
 INCREMENTAL_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
-# How many rejected file names an ingest names in its warning (the full list is returned).
-REJECT_LOG_NAMES = 20
 
 
 # ---------------------------------------------------------------- Bronze
 
 def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFrame, bronze_path: str,
                         lineage_path: str | None = None,
-                        extensions: Sequence[str] = ACCEPTED_EXTENSIONS) -> tuple[DataFrame, DataFrame]:
+                        extensions: Sequence[str] = ACCEPTED_EXTENSIONS,
+                        rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Land admission files into Bronze.
 
     ``manifest`` lists the arrived files of ``landing_dir``: ``file_name, source_system, loaded_at``
@@ -44,19 +43,19 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFra
     with a header, ``.json`` as JSON Lines) with the declared raw schema; files with any other
     extension are rejected whole. Accepted rows are stamped with their file's arrival time and
     source system and appended to ``bronze_path`` partitioned by ``ingestion_date``; one lineage
-    step per accepted file is recorded. Returns the appended rows and the rejected files (both
-    lazy; the rejects are the manifest rows of refused files).
+    step per accepted file is recorded. Only the files in the manifest are read, so a load costs
+    what it brings, and a listed file that is missing raises an error. Returns the appended rows and
+    the rejected files: all manifest rows of refused files, also appended to the table
+    ``rejects_path`` (by default beside Bronze, with the ending ``_rejected``).
     """
-    readers = {e.lower(): e.lower() for e in extensions}
-    rows = files.scan_by_extension(spark, landing_dir, RAW_ADMISSION_SCHEMA, readers)
     accepted = cleanse.accepted_file("file_name", extensions)
     rejected = manifest.filter(~accepted)
-    sample = [r.file_name for r in rejected.select("file_name").limit(REJECT_LOG_NAMES).collect()]
-    if sample:
-        log.warning("rejected landed files (extension not in %s): %s%s", list(extensions), ", ".join(sample),
-                    " ..." if len(sample) == REJECT_LOG_NAMES else "")
-    if rows is None:
-        return spark.createDataFrame([], BRONZE_SCHEMA), rejected
+    rejects_path = rejects_path or f"{bronze_path.rstrip('/')}_rejected"
+    rejected.write.mode("append").parquet(rejects_path)
+    log.info("files with an extension not in %s are listed in %s", list(extensions), rejects_path)
+    # Spark's own file index holds one entry per file to read on the driver as well.
+    names = [r.file_name for r in manifest.filter(accepted).select("file_name").distinct().collect()]
+    rows = files.scan_listed(spark, landing_dir, names, RAW_ADMISSION_SCHEMA, {e.lower(): e.lower() for e in extensions})
     meta = manifest.filter(accepted).select(F.col("file_name").alias("_landed_file"), "source_system", "loaded_at")
     joined = rows.join(meta, on="_landed_file", how="inner")
     bronze_rows = cleanse.stamp_ingestion(joined.select(*RAW_COLUMNS, "source_system", "loaded_at"),
@@ -103,7 +102,7 @@ def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
 
 
 def refine_into_silver(spark: SparkSession, bronze_rows: DataFrame, silver_path: str,
-                       lineage_path: str | None = None) -> DataFrame:
+                       lineage_path: str | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Cleanse Bronze rows and upsert them into Silver by patient_id, creating Silver when absent.
 
     The merged table is checkpointed in the shared checkpoint folder before Silver is rewritten,
@@ -117,7 +116,7 @@ def refine_into_silver(spark: SparkSession, bronze_rows: DataFrame, silver_path:
     write_silver(merged, silver_path)
     if lineage_path:
         lineage_log.record_step(spark, lineage_path, BRONZE_NAME, SILVER_NAME, "transformation",
-                                "Cleaned, de-duplicated and merged on patient_id")
+                                "Cleaned, de-duplicated and merged on patient_id", clock)
     return read_silver(spark, silver_path)
 
 

@@ -44,11 +44,14 @@ class Workspace:
         return cls(*[scratch_path(spark, n) for n in ("bronze", "silver", "gold", "reports", "lineage", "model")])
 
 
-def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
+def run_medallion(spark: SparkSession, landed: DataFrame | tuple[str, DataFrame], ws: Workspace,
                   clock: dt.datetime | None = None, bronze_since: dt.datetime | None = None,
                   fail_on_error: bool = False) -> DataFrame:
     """Run the stages in order and return one row per stage reached: ``step, stage, success, rows``.
 
+    ``landed`` is either a table of landed lines or a landing folder with the manifest of its newly
+    arrived files (see ``layers.ingest_landed_files``).
+
     A stage that raises ends the run (it appears with ``success`` false); the validations report
     their verdict without stopping the run. A lineage step is recorded after each layer.
 
@@ -63,6 +66,8 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
     state: dict = {}
 
     def bronze():
+        if isinstance(landed, tuple):
+            return layers.ingest_landed_files(spark, *landed, ws.bronze, ws.lineage)[0].count()
         appended = layers.ingest_landed_rows(landed, ws.bronze)
         lineage_log.record_step(spark, ws.lineage, "lake://landing/admissions", layers.BRONZE_NAME, "ingestion",
                                 "Landed csv and json files appended to bronze", clock)
@@ -70,7 +75,7 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
 
     def silver():
         bronze_rows = layers.read_bronze(spark, ws.bronze, since=bronze_since)
-        state["silver"] = layers.refine_into_silver(spark, bronze_rows, ws.silver, ws.lineage)
+        state["silver"] = layers.refine_into_silver(spark, bronze_rows, ws.silver, ws.lineage, clock)
         return state["silver"].count()
 
     def anomalies():
@@ -96,12 +101,15 @@ def run_medallion(spark: SparkSession, landed: DataFrame, ws: Workspace,
         return validate("gold", state["gold"], GOLD_RULES)
 
     def cost_model():
-        return refresh_cost_model(state["silver"], ws.model, lineage_path=ws.lineage).first().n_train
+        return refresh_cost_model(state["silver"], ws.model, lineage_path=ws.lineage, clock=clock).first().n_train
 
     def sample_score():
         request = spark.createDataFrame([SAMPLE_REQUEST], "request_id long, age int, gender string, "
                                         "department string, diagnosis_code string")
-        return scoring.score_cost(forest.load_model(ws.model), request).count()
+        scored = scoring.score_cost(forest.load_model(ws.model), request).collect()
+        if any(r.predicted_cost is None for r in scored):
+            raise ValueError("the saved cost model gives no price for the sample request")
+        return len(scored)
 
     stages = [("bronze", bronze), ("silver", silver), ("anomalies", anomalies), ("gold", gold),
               ("silver_validation", silver_validation), ("gold_validation", gold_validation),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,7 +78,7 @@ def classification_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def refresh_cost_model(silver_rows: DataFrame, model_path: str, metrics_path: str | None = None,
-                       lineage_path: str | None = None) -> DataFrame:
+                       lineage_path: str | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Retrain the cost forest, evaluate it on held-out rows, save it over the old one, record the metrics."""
     spark = silver_rows.sparkSession
     fitted = forest.fit_cost_model(silver_rows)
@@ -91,7 +92,7 @@ def refresh_cost_model(silver_rows: DataFrame, model_path: str, metrics_path: st
         record_metrics(spark, metrics_path, COST_MODEL_NAME, values)
     if lineage_path:
         lineage_log.record_step(spark, lineage_path, SILVER_NAME, COST_MODEL_NAME, "training",
-                                f"Random forest cost model, rmse {m.rmse:.2f}")
+                                f"Random forest cost model, rmse {m.rmse:.2f}", clock)
     schema = "rmse double, n_train bigint, n_test bigint, num_trees int, features string"
     return spark.createDataFrame([(m.rmse, n_train, m.n, FOREST_TREES, values["features"])], schema)
 

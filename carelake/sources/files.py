@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,16 @@ from carelake.functions import file_extension
 _CSV_NULL_MARKER = "\u0000"
 
 
+# Written for an empty string in a partition column: a folder name can't be empty, and Spark would
+# read the empty string back as NULL.
+_EMPTY_PARTITION = "__EMPTY__"
+
+
+def _empty_marked(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    text = [f.name for f in df.schema.fields if f.name in partition_by and isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == "", _EMPTY_PARTITION).otherwise(F.col(c)) for c in text}) if text else df
+
+
 def extension_glob(ext: str) -> str:
     """Case-insensitive file-name glob for one extension, e.g. ``*.[cC][sS][vV]``."""
     return "*." + "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in ext)
@@ -51,6 +61,55 @@ def scan_json(spark: SparkSession, paths: str | Sequence[str], schema: T.StructT
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
+def _literal_path(folder: str, name: str) -> str:
+    """Path of a file whose name may hold characters that Spark takes for a pattern."""
+    return f"{folder.rstrip('/')}/" + "".join(f"\\{c}" if c in "{}[]*?\\" else c for c in name)
+
+
+def csv_headers(spark: SparkSession, paths: Sequence[str]) -> dict[str, list[int]]:
+    """The distinct header lines of CSV files, each with the places in ``paths`` of the files that have it."""
+    place = {p.rsplit("/", 1)[-1].replace("\\", ""): k for k, p in enumerate(paths)}
+    first = (spark.read.text(list(paths)).select(landed_name().alias("file"), "value", F.monotonically_increasing_id().alias("line"),
+                                                 F.col("_metadata.file_block_start").alias("start"))
+             .filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")))
+    found: dict[str, list[int]] = {}
+    for r in first.collect():  # a row per listed file
+        found.setdefault(r.header, []).append(place[r.file])
+    return found
+
+
+def landed_name() -> Column:
+    """Name of the file a row comes from, as it was landed (Spark gives it percent-encoded)."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def scan_listed(spark: SparkSession, folder: str, names: Sequence[str], schema: T.StructType,
+                readers: dict[str, str]) -> DataFrame:
+    """Read just the named files of a landing folder, each with the reader for its extension.
+
+    CSV columns are matched by the names in each file's header, whatever their order; missing ones are NULL.
+    A named file that isn't there raises an error. Rows get ``_landed_file``, the file's name.
+    """
+    out = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("_landed_file", T.StringType())]))
+    for fmt in sorted(set(readers.values())):
+        paths = [_literal_path(folder, n) for n in names if readers[n.rsplit(".", 1)[-1].lower()] == fmt]
+        if not paths:
+            continue
+        if fmt == "json":
+            frames = [scan_json(spark, paths, schema)]
+        else:
+            fields = {f.name.lower(): f for f in schema.fields}
+            frames = []
+            for header, places in csv_headers(spark, paths).items():
+                own = [c.strip().strip('"') for c in header.lstrip("\ufeff").rstrip("\r").split(",")]
+                order = T.StructType([fields.get(c.lower(), T.StructField(c or f"_c{k}", T.StringType())) for k, c in enumerate(own)])
+                frames.append(scan_csv(spark, [paths[k] for k in places], order))
+        for df in frames:
+            out = out.unionByName(df.withColumn("_landed_file", landed_name()).select(
+                *[F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields], "_landed_file"))
+    return out
+
+
 def scan_by_extension(spark: SparkSession, folder: str, schema: T.StructType,
                       readers: dict[str, str] | None = None) -> DataFrame | None:
     """Read the files of a landing folder with the reader chosen by their case-insensitive extension.
@@ -67,7 +126,7 @@ def scan_by_extension(spark: SparkSession, folder: str, schema: T.StructType,
         glob = extension_glob(ext)
         df = (scan_csv(spark, folder, schema, glob=glob) if fmt == "csv"
               else scan_json(spark, folder, schema, glob=glob))
-        frames.append(df.withColumn("_landed_file", F.col("_metadata.file_name")))
+        frames.append(df.withColumn("_landed_file", landed_name()))
     if not frames:
         return None
     out = frames[0]
@@ -87,7 +146,7 @@ def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (
     A rebalance on the partition columns sends each partition value to one writer (one file per
     folder and task) while adaptive execution splits an oversized (hot) value across tasks.
     """
-    _rebalanced(df, partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    _rebalanced(_empty_marked(df, partition_by), partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -101,6 +160,7 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     ``keep_layout`` writes the frame's partitioning as it is (for clustered writes).
     """
+    df = _empty_marked(df, partition_by)
     out = _rebalanced(df, partition_by) if partition_by and not keep_layout else df
     (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
         .partitionBy(*partition_by).parquet(path))
@@ -112,9 +172,12 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
     With a schema the partition values are read with the declared types instead of being
     inferred, and NULL partitions come back as NULL. ``columns`` fixes the output order.
+    Empty strings in partition columns come back as they were written.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
     df = reader.parquet(path)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    df = df.replace(_EMPTY_PARTITION, "", text) if text else df
     return df.select(*columns) if columns else df
 
 

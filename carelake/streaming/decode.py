@@ -15,16 +15,32 @@ from carelake.presets import DECODED_COLUMNS, MESSAGE_SCHEMA
 EVENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ssX", "yyyy-MM-dd'T'HH:mm:ssX"]
 
 
+# JSON types that a column of each type takes; a number with a fraction is a DECIMAL or DOUBLE.
+JSON_TYPES = {"string": "^STRING$", "int": "^BIGINT$", "double": "^(BIGINT|DOUBLE|DECIMAL.*)$"}
+
+
+def _typed_field(name: str, kind: str) -> Column:
+    """One field of the parsed message, NULL unless the message holds it in the type asked for."""
+    found = F.schema_of_variant(F.try_variant_get("data", f"$.{name}", "variant"))
+    return F.when(found.rlike(JSON_TYPES[kind]), F.try_variant_get("data", f"$.{name}", kind))
+
+
 def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Message bytes -> the seven admission fields plus ``ingestion_timestamp`` (the broker time).
 
-    The value is read as UTF-8 JSON with a fixed schema: a missing, null or wrongly typed field
-    is NULL while the others survive; invalid or empty JSON gives all seven NULL and the row is
-    kept. Strings are kept as sent.
+    The value is read as UTF-8 JSON: a missing, null or wrongly typed field is NULL while the others
+    survive; text that isn't one whole JSON value gives all seven NULL and the row is kept. Text
+    fields take only JSON strings, kept as sent, age only an integer and cost only a number.
     """
-    data = F.from_json(F.col("msg_value").cast("string"), MESSAGE_SCHEMA, {"mode": "PERMISSIVE"})
+    text = F.col("msg_value").cast("string")
+    # The parser ignores what follows a complete value. Inside an array and inside an object there is
+    # no text that could follow without breaking one of the two.
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    data = F.when(whole & alone, F.try_variant_get(parsed, "$[0]", "variant"))
     out = raw.select("msg_offset", data.alias("data"), F.col("broker_ts").alias("ingestion_timestamp"), *keep)
-    fields = [F.col(f"data.{f.name}").alias(f.name) for f in MESSAGE_SCHEMA.fields]
+    fields = [_typed_field(f.name, f.dataType.simpleString()).alias(f.name) for f in MESSAGE_SCHEMA.fields]
     return out.select("msg_offset", *fields, "ingestion_timestamp", *keep)
 
 
