@@ -25,15 +25,22 @@ def matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def near_rows(x: np.ndarray, y: np.ndarray, least: float):
-    """For some rows of ``x`` at a time: the first one's place, and which rows of ``y`` reach ``least``."""
-    small = x.astype(np.float32), y.astype(np.float32)
+def near_pairs(x: np.ndarray, y: np.ndarray, least: float):
+    """Places in ``x`` and in ``y`` of the pairs that reach ``least``, for some rows of ``x`` at a time.
+
+    Single precision rules out most pairs; those within its error of ``least`` are computed again.
+    """
+    error = 1e-7 * (x.shape[1] + 2)
+    rows, columns = x.astype(np.float32), np.ascontiguousarray(y.astype(np.float32).T)
     for k in range(0, len(x), ROWS):
-        rough = small[0][k:k + ROWS] @ small[1].T
-        near = rough >= least
-        i, j = np.nonzero(np.abs(rough - least) < 1e-5)  # too close for single precision
-        near[i, j] = np.einsum("ij,ij->i", x[k + i], y[j]) >= least
-        yield k, near
+        rough = (rows[k:k + ROWS] @ columns).ravel()
+        at = np.flatnonzero(rough >= np.float32(least - error))
+        i, j = np.divmod(at, len(y))
+        near = rough[at] > least + error
+        unsure = np.flatnonzero(~near)
+        for u in np.array_split(unsure, 1 + len(unsure) // 100_000):
+            near[u] = np.einsum("ij,ij->i", x[k + i[u]], y[j[u]]) >= least
+        yield k + i[near], j[near]
 
 
 def link_vectors(table: DataFrame, least: float = 0.9, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
@@ -99,15 +106,14 @@ def link_vectors(table: DataFrame, least: float = 0.9, key: str = "vec_id", vect
         out = {"a": [], "b": [], "links": []}
         if len(x) and len(y):
             ids = np.concatenate([x["id"].to_numpy(), y["id"].to_numpy()])
-            label, copies, links = np.arange(len(ids)), y["copies"].to_numpy(), np.zeros(len(ids), np.int64)
-            for k, near in near_rows(matrix(x["v"].combine_chunks()), matrix(y["v"].combine_chunks()), least):
-                links[k:k + len(near)] = near @ copies
-                i, j = np.nonzero(near)
-                i, j = i + k, j + len(x)
+            label, copies, links = np.arange(len(ids)), y["copies"].to_numpy(), np.zeros(len(ids))
+            for i, j in near_pairs(matrix(x["v"].combine_chunks()), matrix(y["v"].combine_chunks()), least):
+                links += np.bincount(i, copies[j], len(ids))
+                j = j + len(x)
                 new = label[i] != label[j]
                 label = unite(label, i[new], j[new])
             told = (links > 0) | (label != np.arange(len(ids)))
-            out = {"a": ids[told], "b": ids[label[told]], "links": links[told]}
+            out = {"a": ids[told], "b": ids[label[told]], "links": links[told].astype(np.int64)}
         return pa.table({k: pa.array(v, pa.int64()) for k, v in out.items()})
 
     found = cut_lineage(sides.groupBy("n", "cell", "i", "j").applyInArrow(compare, "a long, b long, links long"))
