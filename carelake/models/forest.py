@@ -63,29 +63,33 @@ def readmission_label(df: DataFrame) -> DataFrame:
 
 @dataclass
 class Fitted:
-    """A fitted pipeline with the rows it was trained and tested on."""
+    """A fitted pipeline with the rows it was trained and tested on, which stay cached until ``release``."""
 
     model: PipelineModel
     train: DataFrame
     test: DataFrame
+    rows: DataFrame
 
     def test_predictions(self) -> DataFrame:
         return self.model.transform(self.test)
 
+    def release(self) -> None:
+        self.rows.unpersist()
+
 
 def fit_cost_model(silver: DataFrame, num_trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> Fitted:
     """Train the cost forest on the hash-split training rows of Silver."""
-    train, test = hash_split(model_rows(silver), KEY)
-    train = train.select(KEY, "age", *COST_CATEGORIES, "cost").persist()
-    return Fitted(cost_pipeline(num_trees, seed).fit(train), train, test)
+    rows = model_rows(silver).select(KEY, "age", *COST_CATEGORIES, "cost").persist()
+    train, test = hash_split(rows, KEY)
+    return Fitted(cost_pipeline(num_trees, seed).fit(train), train, test, rows)
 
 
 def fit_readmission_model(silver: DataFrame, num_trees: int = FOREST_TREES, seed: int = FOREST_SEED) -> Fitted:
     """Label Silver and train the readmission forest on the hash-split training rows."""
     labelled = readmission_label(model_rows(silver)).withColumn("label", F.col("readmitted").cast("double"))
-    train, test = hash_split(labelled, KEY)
-    train = train.select(KEY, "age", *READMISSION_CATEGORIES, "cost", "readmitted", "label").persist()
-    return Fitted(readmission_pipeline(num_trees, seed).fit(train), train, test)
+    rows = labelled.select(KEY, "age", *READMISSION_CATEGORIES, "cost", "readmitted", "label").persist()
+    train, test = hash_split(rows, KEY)
+    return Fitted(readmission_pipeline(num_trees, seed).fit(train), train, test, rows)
 
 
 def positive_probability(predictions: DataFrame, column: str = "probability") -> F.Column:

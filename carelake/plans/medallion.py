@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.models import forest, scoring
+from carelake.operators import cleanse
 from carelake.operators.anomaly import zscore_anomalies
 from carelake.plans import layers
 from carelake.plans import tables as TB
@@ -133,3 +134,23 @@ def run_medallion(spark: SparkSession, landed: DataFrame | tuple[str, DataFrame]
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch over the landed admissions, in fresh folders."""
     return run_medallion(spark, TB.landed_rows(spark, tables_dir), Workspace.fresh(spark))
+
+
+def medallion_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole batch run again after newer files have landed: the stages of the second run.
+
+    The first run brings the loads before the cutoff, the second one only those since. ``total_rows``
+    counts all of Bronze, Silver and Gold after their stages; Silver's ``rows`` are the patients upserted.
+    """
+    landed, cutoff = TB.landed_rows(spark, tables_dir), layers.INCREMENTAL_CUTOFF
+    ws = Workspace.fresh(spark)
+    run_medallion(spark, landed.filter(F.col("loaded_at") < F.lit(cutoff)), ws)
+    steps = run_medallion(spark, landed.filter(F.col("loaded_at") >= F.lit(cutoff)), ws, bronze_since=cutoff)
+    folders = {"bronze": ws.bronze, "silver": ws.silver, "gold": ws.gold}
+    out = []
+    for step, stage, success, rows in steps.orderBy("step").collect():  # eight at most
+        if success and stage == "silver":
+            rows = cleanse.refine(layers.read_bronze(spark, ws.bronze, since=cutoff)).count()
+        total = spark.read.parquet(folders[stage]).count() if success and stage in folders else None
+        out.append((step, stage, success, rows, total))
+    return spark.createDataFrame(out, "step int, stage string, success boolean, rows bigint, total_rows bigint")

@@ -13,7 +13,7 @@ from carelake.models import features, forest, metrics, scoring
 from carelake.plans import tables as TB
 from carelake.plans.layers import SILVER_NAME
 from carelake.presets import COST_FEATURES, FOREST_TREES, KEY
-from carelake.session import scratch_path
+from carelake.session import cut_lineage, scratch_path
 from carelake.sources import files, lineage_log
 
 COST_MODEL_NAME = "lake://models/cost_predictor"
@@ -28,6 +28,13 @@ def record_metrics(spark: SparkSession, path: str, model: str, values: dict) ->
         .write.mode("append").json(path)
 
 
+def _stored(fitted: forest.Fitted, result: DataFrame) -> DataFrame:
+    """``result`` written to the checkpoint folder, so that the rows cached for the model can go."""
+    out = cut_lineage(result)
+    fitted.release()
+    return out
+
+
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index table of Silver gender, department and diagnosis_code (falling frequency, ties by value)."""
     return features.category_frequencies(TB.silver(spark, tables_dir), ["gender", "department", "diagnosis_code"])
@@ -47,13 +54,13 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_cost_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the 20-tree cost forest; its predictions on the held-out rows."""
     fitted = forest.fit_cost_model(TB.silver(spark, tables_dir))
-    return fitted.test_predictions().select(KEY, "cost", "prediction")
+    return _stored(fitted, fitted.test_predictions().select(KEY, "cost", "prediction"))
 
 
 def regression_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hold-out RMSE of the cost forest with its number of trees."""
     fitted = forest.fit_cost_model(TB.silver(spark, tables_dir))
-    return metrics.rmse(fitted.test_predictions()).withColumn("num_trees", F.lit(FOREST_TREES))
+    return _stored(fitted, metrics.rmse(fitted.test_predictions()).withColumn("num_trees", F.lit(FOREST_TREES)))
 
 
 def readmission_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,7 +73,7 @@ def train_readmission_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the readmission forest; the held-out rows with their label and probability of readmission."""
     fitted = forest.fit_readmission_model(TB.silver(spark, tables_dir))
     preds = fitted.test_predictions()
-    return preds.select(KEY, "readmitted", forest.positive_probability(preds).alias("probability"))
+    return _stored(fitted, preds.select(KEY, "readmitted", forest.positive_probability(preds).alias("probability")))
 
 
 def classification_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,7 +81,7 @@ def classification_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     fitted = forest.fit_readmission_model(TB.silver(spark, tables_dir))
     preds = fitted.test_predictions()
     scored = preds.select("readmitted", forest.positive_probability(preds).alias("probability"))
-    return metrics.auc(scored).withColumn("model_type", F.lit(CLASSIFIER_TYPE))
+    return _stored(fitted, metrics.auc(scored).withColumn("model_type", F.lit(CLASSIFIER_TYPE)))
 
 
 def refresh_cost_model(silver_rows: DataFrame, model_path: str, metrics_path: str | None = None,
@@ -85,7 +92,7 @@ def refresh_cost_model(silver_rows: DataFrame, model_path: str, metrics_path: st
     m = metrics.rmse(fitted.test_predictions()).first()
     n_train = fitted.train.count()
     forest.save_model(fitted.model, model_path)
-    fitted.train.unpersist()
+    fitted.release()
     values = {"rmse": m.rmse, "n_train": n_train, "n_test": m.n, "num_trees": FOREST_TREES,
               "features": ",".join(COST_FEATURES)}
     if metrics_path:
@@ -106,7 +113,7 @@ def refresh_readmission_model(silver_rows: DataFrame, model_path: str, metrics_p
     a = metrics.auc(preds.select("readmitted", forest.positive_probability(preds).alias("probability"))).first()
     n_train = fitted.train.count()
     forest.save_model(fitted.model, model_path)
-    fitted.train.unpersist()
+    fitted.release()
     values = {"auc": a.auc, "n_train": n_train, "n_test": a.positives + a.negatives, "model_type": CLASSIFIER_TYPE}
     if metrics_path:
         record_metrics(spark, metrics_path, READMISSION_MODEL_NAME, values)
@@ -129,27 +136,27 @@ def readmission_model_refresh(spark: SparkSession, tables_dir: str) -> DataFrame
                                      scratch_path(spark, "model_metrics"))
 
 
-def _saved_cost_model(spark: SparkSession, tables_dir: str) -> str:
-    path = scratch_path(spark, "cost_model")
-    refresh_cost_model(TB.silver(spark, tables_dir), path)
+def _saved_cost_model(silver_rows: DataFrame) -> str:
+    path = scratch_path(silver_rows.sparkSession, "cost_model")
+    refresh_cost_model(silver_rows, path)
     return path
 
 
-def _saved_readmission_model(spark: SparkSession, tables_dir: str) -> str:
-    path = scratch_path(spark, "readmission_model")
-    refresh_readmission_model(TB.silver(spark, tables_dir), path)
+def _saved_readmission_model(silver_rows: DataFrame) -> str:
+    path = scratch_path(silver_rows.sparkSession, "readmission_model")
+    refresh_readmission_model(silver_rows, path)
     return path
 
 
 def score_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted cost of every scoring request with the saved cost model."""
-    model = forest.load_model(_saved_cost_model(spark, tables_dir))
+    model = forest.load_model(_saved_cost_model(TB.silver(spark, tables_dir)))
     return scoring.score_cost(model, TB.table(spark, tables_dir, "score_requests"))
 
 
 def score_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readmission risk and band of every scoring request with the saved readmission model."""
-    model = forest.load_model(_saved_readmission_model(spark, tables_dir))
+    model = forest.load_model(_saved_readmission_model(TB.silver(spark, tables_dir)))
     return scoring.score_readmission(model, TB.table(spark, tables_dir, "score_requests"))
 
 
@@ -168,17 +175,20 @@ def score_batch(requests: DataFrame, cost_model_path: str, readmission_model_pat
 
 def batch_cost_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save both models, then score all requests in one batch into a results table."""
-    return score_batch(TB.table(spark, tables_dir, "score_requests"), _saved_cost_model(spark, tables_dir),
-                       _saved_readmission_model(spark, tables_dir), scratch_path(spark, "scores"))
+    silver = TB.silver(spark, tables_dir).select(KEY, "age", *forest.COST_CATEGORIES, "cost", "readmitted").persist()
+    cost_model, readmission_model = _saved_cost_model(silver), _saved_readmission_model(silver)
+    silver.unpersist()
+    return score_batch(TB.table(spark, tables_dir, "score_requests"), cost_model, readmission_model, scratch_path(spark, "scores"))
 
 
 def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save a fitted cost model over an older one, load it back and compare predictions per request."""
     silver = TB.silver(spark, tables_dir)
     path = scratch_path(spark, "cost_model")
-    forest.save_model(forest.fit_cost_model(silver, num_trees=3, seed=7).model, path)
-    fitted = forest.fit_cost_model(silver)
-    forest.save_model(fitted.model, path)
+    older, fitted = forest.fit_cost_model(silver, num_trees=3, seed=7), forest.fit_cost_model(silver)
+    for model in (older, fitted):
+        forest.save_model(model.model, path)
+        model.release()
     loaded = forest.load_model(path)
     requests = TB.table(spark, tables_dir, "score_requests").select(
         "request_id", "age", "gender", "department", "diagnosis_code")

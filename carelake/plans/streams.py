@@ -21,6 +21,8 @@ from carelake.streaming import decode, sinks, windows
 
 MESSAGE_TABLE = "admission_messages.parquet"
 STREAM_BRONZE_NAME = "lake://bronze/admissions_stream"
+# What identifies a message: offsets start anew in every partition of a topic.
+MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 WINDOW_COLUMNS = ["window_start", "window_end", "avg_cost", "std_cost", "record_count"]
 
 
@@ -101,8 +103,8 @@ def stream_table_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded messages behind a 10-minute watermark on ingestion time (late rows dropped)."""
-    decoded = decode.decode_messages(topic(spark, tables_dir))
-    path = _drain_append(windows.drop_late(decoded, "ingestion_timestamp", "msg_offset"), "watermarked")
+    decoded = decode.decode_messages(topic(spark, tables_dir), keep=MESSAGE_KEY[:2])
+    path = _drain_append(windows.drop_late(decoded, "ingestion_timestamp", MESSAGE_KEY), "watermarked")
     return spark.read.parquet(path).select(*DECODED_COLUMNS)
 
 

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from carelake.presets import RAW_MESSAGE_SCHEMA
 
 
-def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to a Kafka topic; columns renamed to the library's message columns."""
-    raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select(F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
+def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "latest",
+                max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to a Kafka topic; columns renamed to the library's message columns.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; what is beyond it waits for the next one.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load().select(F.col("offset").alias("msg_offset"), F.col("partition").alias("msg_partition"),
                       "topic", F.col("key").cast("string").alias("msg_key"),
                       F.col("value").alias("msg_value"), F.col("timestamp").alias("broker_ts"))
 

@@ -40,3 +40,15 @@ def test_fail_on_error_stops_after_silver_validation(spark, small_dir):
     rows = medallion.run_medallion(spark, TB.landed_rows(spark, small_dir), ws, fail_on_error=True).collect()
     assert [r.stage for r in rows][-1] == "silver_validation" and rows[-1].success is False
     assert spark.read.json(ws.reports).filter("layer = 'silver'").count() == 1
+
+
+def test_incremental_job_reports_added_and_total_rows(spark, small_dir):
+    got = {r.stage: r for r in medallion.medallion_incremental(spark, small_dir).collect()}
+    assert list(got)[-1] == "scoring" and got["scoring"].success
+    bronze, silver = TB.bronze(spark, small_dir), TB.silver(spark, small_dir)
+    since = bronze.filter(F.col("ingestion_timestamp") >= F.lit(CUT))
+    patients = since.select(F.upper(F.trim("patient_id")).alias("p")).filter("p IS NOT NULL").distinct()
+    assert (got["bronze"].rows, got["bronze"].total_rows) == (since.count(), bronze.count())
+    assert (got["silver"].rows, got["silver"].total_rows) == (patients.count(), silver.count())
+    assert got["gold"].rows == got["gold"].total_rows == TB.gold(spark, small_dir).count()
+    assert got["anomalies"].total_rows is None

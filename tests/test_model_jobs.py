@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from carelake.models.features import assemble_features
 from carelake.models.scoring import prepare_requests
 from carelake.plans import models as jobs
 from carelake.plans import tables as TB
@@ -54,3 +55,17 @@ def test_refresh_metrics(spark, odd_dir):
     assert cost.n_train > cost.n_test > 0 and cost.rmse > 0
     risk = jobs.readmission_model_refresh(spark, odd_dir).first()
     assert risk.model_type == "random_forest_classifier" and risk.auc > 0.5
+
+
+def test_features_by_hand(spark):
+    rows = spark.createDataFrame([("a", 30, "F"), ("b", 40, "M"), ("c", 50, "F"), ("d", None, "M"), ("e", 60, None), ("f", 20, "F")],
+                                 "patient_id string, age int, gender string")
+    got = {r.patient_id: r.features for r in assemble_features(rows, ["age"], ["gender"]).collect()}
+    assert got == {"a": [30, 0], "b": [40, 1], "c": [50, 0], "e": [60, 2], "f": [20, 0]}
+
+
+def test_model_jobs_leave_nothing_cached(spark, odd_dir):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    jobs.regression_rmse(spark, odd_dir).collect()
+    jobs.batch_cost_scoring(spark, odd_dir).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 
+from carelake.plans.streams import MESSAGE_KEY
 from carelake.presets import RAW_MESSAGE_SCHEMA
 from carelake.session import scratch_path
 from carelake.sources import messages
@@ -45,6 +46,16 @@ def test_watermark_drops_late_row(spark):
     assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == [1, 2, 3]
 
 
+def test_watermark_keeps_equal_offsets_of_two_partitions(spark):
+    at = dt.datetime(2024, 12, 1, 12)
+    one = message(1, at, {"cost": 1.0})
+    folder = write_batches(spark, [[one, (one[0], 1, *one[2:])]])
+    stream = decode.decode_messages(messages.message_files(spark, folder), keep=["topic", "msg_partition"])
+    out, cp = scratch_path(spark, "keys"), scratch_path(spark, "keys-cp")
+    sinks.run_to_end(sinks.start_append(windows.drop_late(stream, "ingestion_timestamp", MESSAGE_KEY), out, cp))
+    assert spark.read.parquet(out).count() == 2
+
+
 def test_single_event_windows(spark):
     folder = write_batches(spark, [[message(1, dt.datetime(2024, 12, 1, 12, 0, 30), {"cost": 10.0})]])
     stats = windows.sliding_stats(decode.decode_messages(messages.message_files(spark, folder)))
