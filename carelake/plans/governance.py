@@ -5,16 +5,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.operators import governance as G
 from carelake.operators.lineage import upstream_closure
 from carelake.plans import tables as T
 from carelake.plans.layers import SILVER_NAME
 from carelake.presets import PII_REDACT_COLUMNS
-from carelake.session import scratch_path
+from carelake.session import cut_lineage, scratch_path
 from carelake.sources import files, lineage_log
 
 MASKED_NAME = "lake://published/admissions_masked"
+RESEARCH_NAME = "lake://published/admissions_research"
 
 
 def hash_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +62,31 @@ def masked_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
                           scratch_path(spark, "lineage"))
 
 
+def publish_research(silver_rows: DataFrame, path: str, min_group: int = 5, lineage_path: str | None = None) -> DataFrame:
+    """Write an extract of Silver without identifiers in which nobody stands out; the written table read back.
+
+    Patients alike in age band, gender and department form a group (NULL is a value of its own).
+    Groups of fewer than ``min_group`` patients are held back whole.
+    """
+    spark, alike = silver_rows.sparkSession, ["age_range", "gender", "department"]
+    # Read twice below: once for the sizes of the groups, once for the rows.
+    rows = cut_lineage(G.add_age_band(silver_rows).select(*alike, "diagnosis_code", "cost", "readmitted"))
+    sizes = rows.groupBy(*[F.col(c).alias(f"of_{c}") for c in alike]).agg(F.count("*").alias("group_size"))
+    same = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in alike]
+    out = rows.join(sizes.filter(F.col("group_size") >= min_group), same).select(*rows.columns, "group_size")
+    files.overwrite_table(out, path)
+    if lineage_path:
+        lineage_log.record_step(spark, lineage_path, SILVER_NAME, RESEARCH_NAME, "publication",
+                                f"Rows without identifiers in groups of at least {min_group}")
+    return files.read_table(spark, path, columns=out.columns)
+
+
+def research_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the research extract of Silver to a fresh folder."""
+    return publish_research(T.silver(spark, tables_dir), scratch_path(spark, "research"),
+                            lineage_path=scratch_path(spark, "lineage"))
+
+
 def lineage_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dataset with all its upstream datasets in the lineage log and the shortest path length."""
     return upstream_closure(T.table(spark, tables_dir, "lineage_events"))

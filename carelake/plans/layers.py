@@ -18,7 +18,7 @@ from carelake.presets import (
     ACCEPTED_EXTENSIONS, BRONZE_COLUMNS, BRONZE_SCHEMA, GOLD_COLUMNS, GOLD_SCHEMA, KEY, RAW_ADMISSION_SCHEMA,
     RAW_COLUMNS, SILVER_COLUMNS, SILVER_SCHEMA,
 )
-from carelake.session import cut_lineage, scratch_path
+from carelake.session import scratch_path
 from carelake.sources import files, lineage_log
 
 log = logging.getLogger(__name__)
@@ -35,7 +35,8 @@ INCREMENTAL_CUTOFF = dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc)
 def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFrame, bronze_path: str,
                         lineage_path: str | None = None,
                         extensions: Sequence[str] = ACCEPTED_EXTENSIONS,
-                        rejects_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+                        rejects_path: str | None = None,
+                        clock: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
     """Land admission files into Bronze.
 
     ``manifest`` lists the arrived files of ``landing_dir``: ``file_name, source_system, loaded_at``
@@ -43,7 +44,7 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFra
     with a header, ``.json`` as JSON Lines) with the declared raw schema; files with any other
     extension are rejected whole. Accepted rows are stamped with their file's arrival time and
     source system and appended to ``bronze_path`` partitioned by ``ingestion_date``; one lineage
-    step per accepted file is recorded. Only the files in the manifest are read, so a load costs
+    step per accepted file is recorded, at the run's ``clock`` or else the file's arrival time. Only the files in the manifest are read, so a load costs
     what it brings, and a listed file that is missing raises an error. Returns the appended rows and
     the rejected files: all manifest rows of refused files, also appended to the table
     ``rejects_path`` (by default beside Bronze, with the ending ``_rejected``).
@@ -63,7 +64,7 @@ def ingest_landed_files(spark: SparkSession, landing_dir: str, manifest: DataFra
     files.append_partitioned(bronze_rows, bronze_path)
     if lineage_path:
         steps = meta.select(
-            utc_text("loaded_at").alias("timestamp"),
+            (F.lit(lineage_log.iso_clock(clock)) if clock else utc_text("loaded_at")).alias("timestamp"),
             F.concat(F.lit(landing_dir.rstrip("/") + "/"), "_landed_file").alias("source"),
             F.lit(BRONZE_NAME).alias("target"), F.lit("ingestion").alias("type"),
             F.concat(F.lit("Raw "), F.lower(F.regexp_extract("_landed_file", r"\.([^.]*)$", 1)),
@@ -105,15 +106,11 @@ def refine_into_silver(spark: SparkSession, bronze_rows: DataFrame, silver_path:
                        lineage_path: str | None = None, clock: dt.datetime | None = None) -> DataFrame:
     """Cleanse Bronze rows and upsert them into Silver by patient_id, creating Silver when absent.
 
-    The merged table is checkpointed in the shared checkpoint folder before Silver is rewritten,
-    because a job may not overwrite the files it is reading. The rewrite clusters on patient_id.
+    The merged rows are written once, clustered on patient_id, as the table's next version.
     """
     source = cleanse.refine(bronze_rows)
-    if files.table_exists(spark, silver_path):
-        merged = cut_lineage(upsert(read_silver(spark, silver_path), source, KEY))
-    else:
-        merged = source
-    write_silver(merged, silver_path)
+    target = read_silver(spark, silver_path) if files.table_exists(spark, silver_path) else None
+    write_silver(upsert(target, source, KEY), silver_path)
     if lineage_path:
         lineage_log.record_step(spark, lineage_path, BRONZE_NAME, SILVER_NAME, "transformation",
                                 "Cleaned, de-duplicated and merged on patient_id", clock)
@@ -212,8 +209,7 @@ def cluster_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rewrite a stored Silver clustered on patient_id within each source_system folder; read it back."""
     silver_path = scratch_path(spark, "silver")
     files.overwrite_table(T.silver(spark, tables_dir), silver_path, ("source_system",))
-    stored = cut_lineage(read_silver(spark, silver_path))
-    write_silver(stored, silver_path)
+    write_silver(read_silver(spark, silver_path), silver_path)
     return read_silver(spark, silver_path)
 
 

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import normalized_text
 from carelake.models import forest, scoring
 from carelake.operators import cleanse
 from carelake.operators.anomaly import zscore_anomalies
@@ -20,7 +21,7 @@ from carelake.plans.quality import QualityGateError
 from carelake.operators import quality as Q
 from carelake.presets import GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
-from carelake.sources import lineage_log, reports
+from carelake.sources import files, lineage_log, reports
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +69,7 @@ def run_medallion(spark: SparkSession, landed: DataFrame | tuple[str, DataFrame]
 
     def bronze():
         if isinstance(landed, tuple):
-            return layers.ingest_landed_files(spark, *landed, ws.bronze, ws.lineage)[0].count()
+            return layers.ingest_landed_files(spark, *landed, ws.bronze, ws.lineage, clock=clock)[0].count()
         appended = layers.ingest_landed_rows(landed, ws.bronze)
         lineage_log.record_step(spark, ws.lineage, "lake://landing/admissions", layers.BRONZE_NAME, "ingestion",
                                 "Landed csv and json files appended to bronze", clock)
@@ -131,6 +132,25 @@ def run_medallion(spark: SparkSession, landed: DataFrame | tuple[str, DataFrame]
     return spark.createDataFrame(results, "step int, stage string, success boolean, rows bigint")
 
 
+def account_files(manifest: DataFrame, bronze: DataFrame, silver: DataFrame) -> DataFrame:
+    """What became of every landed file's rows, refused files included.
+
+    ``manifest`` is the ingest's list of files, with the number of records sent in each (``landed_rows``).
+    Silver holds file names normalized; the arrival time tells apart files whose names differ only in that.
+    A row is superseded when a later or equal row of the same patient took its place.
+    """
+    stored = bronze.groupBy(F.col("source_file").alias("file_name")).agg(
+        F.count("*").alias("bronze_rows"), F.count_if(F.col("patient_id").isNull()).alias("no_key_rows"))
+    live = silver.groupBy(F.col("source_file").alias("name"), F.col("ingestion_timestamp").alias("loaded_at")).agg(
+        F.count("*").alias("silver_rows"))
+    out = (manifest.withColumn("name", normalized_text("file_name")).join(stored, "file_name", "left")
+           .join(live, ["name", "loaded_at"], "left").fillna(0, ["bronze_rows", "no_key_rows", "silver_rows"]))
+    return out.select(
+        F.col("file_name").alias("source_file"), "source_system", cleanse.accepted_file("file_name").alias("accepted"),
+        "landed_rows", "bronze_rows", "no_key_rows", "silver_rows",
+        (F.col("bronze_rows") - F.col("no_key_rows") - F.col("silver_rows")).alias("superseded_rows"))
+
+
 def medallion_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole batch over the landed admissions, in fresh folders."""
     return run_medallion(spark, TB.landed_rows(spark, tables_dir), Workspace.fresh(spark))
@@ -151,6 +171,6 @@ def medallion_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     for step, stage, success, rows in steps.orderBy("step").collect():  # eight at most
         if success and stage == "silver":
             rows = cleanse.refine(layers.read_bronze(spark, ws.bronze, since=cutoff)).count()
-        total = spark.read.parquet(folders[stage]).count() if success and stage in folders else None
+        total = files.read_table(spark, folders[stage]).count() if success and stage in folders else None
         out.append((step, stage, success, rows, total))
     return spark.createDataFrame(out, "step int, stage string, success boolean, rows bigint, total_rows bigint")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carelake.models import features, forest, metrics, scoring
+from carelake.operators.anomaly import mix_drift
+from carelake.operators.governance import add_age_band
 from carelake.plans import tables as TB
 from carelake.plans.layers import SILVER_NAME
 from carelake.presets import COST_FEATURES, FOREST_TREES, KEY
@@ -195,3 +197,10 @@ def model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = scoring.with_cost_prediction(fitted.model, requests, "prediction_before", digits=None)
     both = scoring.with_cost_prediction(loaded, before, "prediction_after", digits=None)
     return both.select("request_id", "prediction_before", "prediction_after")
+
+
+def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the scoring requests have moved away from the patients in Silver, per model input."""
+    requests = scoring.prepare_requests(TB.table(spark, tables_dir, "score_requests"))
+    return mix_drift(add_age_band(requests), add_age_band(TB.silver(spark, tables_dir)),
+                     ["age_range", "gender", "department", "diagnosis_code"])

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from carelake.models import forest, scoring
 from carelake.operators.aggregate import column_moments
+from carelake.operators.cleanse import normalize_strings
 from carelake.plans import tables as TB
-from carelake.presets import DECODED_COLUMNS, RAW_MESSAGE_SCHEMA, STREAM_BRONZE_SCHEMA
+from carelake.presets import DECODED_COLUMNS, KEY, MESSAGE_SCHEMA, RAW_MESSAGE_SCHEMA, STREAM_BRONZE_SCHEMA
 from carelake.session import scratch_path
 from carelake.sources import lineage_log, messages
 from carelake.streaming import decode, sinks, windows
@@ -23,6 +24,8 @@ MESSAGE_TABLE = "admission_messages.parquet"
 STREAM_BRONZE_NAME = "lake://bronze/admissions_stream"
 # What identifies a message: offsets start anew in every partition of a topic.
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
+LIVE_SILVER_NAME = "lake://silver/admissions_live"
+LIVE_SILVER_COLUMNS = [*[f.name for f in MESSAGE_SCHEMA.fields], "ingestion_timestamp", "msg_offset"]
 WINDOW_COLUMNS = ["window_start", "window_end", "avg_cost", "std_cost", "record_count"]
 
 
@@ -93,6 +96,46 @@ def stream_bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_stream_bronze(spark, _stream_bronze_folder(spark, tables_dir, lineage=True))
 
 
+def quarantine_messages(raw: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append the messages that can't be used as sent to a table of their own; rerunning goes on from the checkpoint."""
+    sinks.run_to_end(sinks.start_append(decode.unusable_messages(raw), sink, checkpoint))
+
+
+def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the topic to be mended and resent, with their bytes and what is wrong with them."""
+    sink = scratch_path(spark, "quarantine")
+    quarantine_messages(topic(spark, tables_dir), sink, scratch_path(spark, "quarantine-checkpoint"))
+    return spark.read.parquet(sink)
+
+
+def upsert_live_silver(raw: DataFrame, sink: str, checkpoint: str, lineage_path: str | None = None,
+                       topic_name: str = "stream://admissions-ingest") -> None:
+    """Keep each patient's newest message in a live Silver table; rerunning continues from the checkpoint.
+
+    The stream's state holds the newest record per patient, so a micro-batch writes only the patients
+    it changed, an older message changes nothing, and a repeated one gives the same record again.
+    Arrival time decides, then offset, topic and partition. With many patients, keep the state in
+    RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+    """
+    decoded = decode.decode_messages(raw, keep=MESSAGE_KEY[:2]).filter(F.col(KEY).isNotNull())
+    order = ["ingestion_timestamp", "msg_offset", *MESSAGE_KEY[:2]]
+    rest = [c for c in DECODED_COLUMNS if c not in (KEY, *order)]
+    strings = [f.name for f in MESSAGE_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    newest = (normalize_strings(decoded, strings).groupBy(KEY).agg(F.max(F.struct(*order, *rest)).alias("newest"))
+              .select(KEY, *[f"newest.{c}" for c in LIVE_SILVER_COLUMNS[1:]]))
+    sinks.run_to_end(sinks.start_updates(newest, sink, checkpoint))
+    if lineage_path:
+        lineage_log.record_step(raw.sparkSession, lineage_path, topic_name, LIVE_SILVER_NAME, "streaming_upsert",
+                                "Newest message of each patient")
+
+
+def stream_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The live Silver table after all messages of the topic: one row per patient."""
+    sink = scratch_path(spark, "live_silver")
+    upsert_live_silver(topic(spark, tables_dir), sink, scratch_path(spark, "live_silver-checkpoint"), scratch_path(spark, "lineage"))
+    return sinks.latest_versions(spark, sink, [KEY]).select(*LIVE_SILVER_COLUMNS)
+
+
 def stream_table_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream Bronze folder read as a stream and copied through a checkpointed sink."""
     bronze = _stream_bronze_folder(spark, tables_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -140,13 +141,40 @@ def accepted_extension(df: DataFrame, file_col: str, extensions: Sequence[str])
     return df.filter(file_extension(file_col).isin([e.lower() for e in extensions]))
 
 
+# Folder of a table's versions. Spark's readers pass over names that start with an underscore, so rows
+# that lie directly in the table's folder and its versions never mix.
+_VERSIONS = "_versions"
+
+
+def _version_folders(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
+    """A table's version folders, oldest first, each with whether its write was finished."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(f"{path.rstrip('/')}/{_VERSIONS}")
+    disk = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted(s.getPath().getName() for s in disk.listStatus(root)) if disk.exists(root) else []
+    return [(f"{path.rstrip('/')}/{_VERSIONS}/{n}", disk.exists(hadoop.Path(root, f"{n}/_SUCCESS"))) for n in found]
+
+
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds a table's rows now: its newest finished version, or ``path`` if it was never replaced."""
+    return next((folder for folder, finished in reversed(_version_folders(spark, path)) if finished), path)
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """A new folder for the next version of a table."""
+    taken = _version_folders(spark, path)
+    number = int(taken[-1][0].rsplit("/", 1)[-1].split("-")[0]) + 1 if taken else 1
+    return f"{path.rstrip('/')}/{_VERSIONS}/{number:08d}-{uuid.uuid4().hex[:8]}"
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("ingestion_date",)) -> None:
     """Append to a Parquet table with one folder per partition value; existing files are never rewritten.
 
     A rebalance on the partition columns sends each partition value to one writer (one file per
     folder and task) while adaptive execution splits an oversized (hot) value across tasks.
     """
-    _rebalanced(_empty_marked(df, partition_by), partition_by).write.mode("append").partitionBy(*partition_by).parquet(path)
+    folder = current_folder(df.sparkSession, path)
+    _rebalanced(_empty_marked(df, partition_by), partition_by).write.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -156,14 +184,18 @@ def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), keep_layout: bool = False) -> None:
-    """Create or fully replace a Parquet table, schema included (static overwrite of the whole folder).
+    """Create or fully replace a Parquet table, schema included.
 
-    ``keep_layout`` writes the frame's partitioning as it is (for clustered writes).
+    The rows go into a new version folder, which readers take up once Spark has marked it finished.
+    Until then, and if the write breaks off, they see the old table; so ``df`` may itself read it.
+    Earlier versions stay, for readers still on them, until the storage's own retention removes them.
+    One writer at a time may replace a table. ``keep_layout`` writes the frame's partitioning as it
+    is (for clustered writes).
     """
     df = _empty_marked(df, partition_by)
     out = _rebalanced(df, partition_by) if partition_by and not keep_layout else df
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by).parquet(path))
+    (out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        .partitionBy(*partition_by).parquet(next_version(df.sparkSession, path)))
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -175,7 +207,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     Empty strings in partition columns come back as they were written.
     """
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    df = reader.parquet(path)
+    df = reader.parquet(current_folder(spark, path))
     text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     df = df.replace(_EMPTY_PARTITION, "", text) if text else df
     return df.select(*columns) if columns else df
@@ -184,7 +216,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(current_folder(spark, path)).schema
         return True
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):

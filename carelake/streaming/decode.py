@@ -19,10 +19,26 @@ EVENT_TIME_FORMATS = ["yyyy-MM-dd HH:mm:ssX", "yyyy-MM-dd'T'HH:mm:ssX"]
 JSON_TYPES = {"string": "^STRING$", "int": "^BIGINT$", "double": "^(BIGINT|DOUBLE|DECIMAL.*)$"}
 
 
+def _field(name: str) -> Column:
+    """One field of the parsed message ``data``, of whatever type."""
+    return F.try_variant_get("data", f"$.{name}", "variant")
+
+
 def _typed_field(name: str, kind: str) -> Column:
     """One field of the parsed message, NULL unless the message holds it in the type asked for."""
-    found = F.schema_of_variant(F.try_variant_get("data", f"$.{name}", "variant"))
-    return F.when(found.rlike(JSON_TYPES[kind]), F.try_variant_get("data", f"$.{name}", kind))
+    return F.when(F.schema_of_variant(_field(name)).rlike(JSON_TYPES[kind]), F.try_variant_get("data", f"$.{name}", kind))
+
+
+def _json_value(text: Column) -> Column:
+    """The one JSON value that a text holds, NULL if it holds anything else.
+
+    The parser ignores what follows a complete value. Inside an array and inside an object there is
+    no text that could follow without breaking one of the two.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
+    return F.when(whole & alone, F.try_variant_get(parsed, "$[0]", "variant"))
 
 
 def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -32,18 +48,31 @@ def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     survive; text that isn't one whole JSON value gives all seven NULL and the row is kept. Text
     fields take only JSON strings, kept as sent, age only an integer and cost only a number.
     """
-    text = F.col("msg_value").cast("string")
-    # The parser ignores what follows a complete value. Inside an array and inside an object there is
-    # no text that could follow without breaking one of the two.
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    data = F.when(whole & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    data = _json_value(F.col("msg_value").cast("string"))
     out = raw.select("msg_offset", data.alias("data"), F.col("broker_ts").alias("ingestion_timestamp"), *keep)
     fields = [_typed_field(f.name, f.dataType.simpleString()).alias(f.name) for f in MESSAGE_SCHEMA.fields]
     return out.select("msg_offset", *fields, "ingestion_timestamp", *keep)
 
 
+def unusable_messages(raw: DataFrame) -> DataFrame:
+    """The messages that can't be used as sent, bytes unchanged, each with the first ``reason`` that holds.
+
+    ``empty``: no bytes or only white space; ``invalid``: not UTF-8 text of exactly one JSON object;
+    ``wrong_type``: a field is there, but not of its type; ``no_patient``: no patient_id.
+    """
+    text = F.col("msg_value").cast("string")
+    parsed = raw.withColumn("data", F.when(F.is_valid_utf8(text), _json_value(text)))
+    wrong = F.lit(False)
+    for f in MESSAGE_SCHEMA.fields:
+        sent = F.coalesce(F.schema_of_variant(_field(f.name)), F.lit("VOID")) != "VOID"
+        wrong = wrong | (sent & _typed_field(f.name, f.dataType.simpleString()).isNull())
+    reason = (F.when(text.isNull() | text.rlike(r"^\s*$"), "empty")
+              .when(~F.coalesce(F.schema_of_variant("data"), F.lit("")).startswith("OBJECT"), "invalid")
+              .when(wrong, "wrong_type").when(_typed_field("patient_id", "string").isNull(), "no_patient"))
+    return parsed.withColumn("reason", reason).filter("reason IS NOT NULL").select(
+        "msg_offset", "msg_partition", "reason", "msg_value", F.col("broker_ts").alias("ingestion_timestamp"))
+
+
 def stamp_stream(decoded: DataFrame, source_system: str | Column = "topic") -> DataFrame:
     """Stream Bronze audit columns: ``source_system`` (the topic by default) and the UTC ``ingestion_date``."""
     system = F.col(source_system) if isinstance(source_system, str) else source_system

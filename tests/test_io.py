@@ -31,7 +31,7 @@ def test_overwrite_replaces_schema_and_keeps_null_partition(spark):
     files.overwrite_table(spark.createDataFrame([(1,)], "a int"), path)
     gold = spark.createDataFrame([(None, 1), ("GENERAL MEDICINE", 2), ("A/B", 3)], "department string, n int")
     files.overwrite_table(gold, path, ["department"])
-    back = spark.read.schema("n int, department string").parquet(path)
+    back = files.read_table(spark, path, gold.schema, ["n", "department"])
     assert back.columns == ["n", "department"]
     assert sorted((r.department or "", r.n) for r in back.collect()) == [("", 1), ("A/B", 3), ("GENERAL MEDICINE", 2)]
 
