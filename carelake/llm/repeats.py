@@ -23,8 +23,8 @@ LENGTH, ANCHOR = 100, 32
 ROOM = LENGTH - ANCHOR
 #: Of the strings around an anchor, half hold HALF more bytes on its left and half on its right.
 HALF = ROOM // 2
-#: Bytes hashed at once, anchors gathered before copies among them are settled, and rows of one suffix array.
-HASHED, GATHERED, SORTED = 1 << 19, 1_000_000, 60_000
+#: Bytes hashed at once, and of a text before it is cut into parts; anchors gathered before copies among them are settled; and rows of one suffix array.
+HASHED, PART, GATHERED, SORTED = 1 << 19, 1 << 23, 1_000_000, 60_000
 M1, M2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -92,8 +92,11 @@ def spans_of(doc, lo, hi) -> pa.RecordBatch:
     return rows(mix(doc.astype(np.uint64), lo.astype(np.uint64)).view(np.int64), pa.nulls(len(doc), pa.int64()), doc, np.zeros(len(doc), np.int32), lo, hi)
 
 
-def manageable(data, ends, ids, most: int = 1 << 23):
-    """The texts as they are, or a single text too long for ``anchors`` in parts that overlap by two strings."""
+def manageable(data, ends, ids, most: int):
+    """The texts as they are, or a single text too long for ``anchors`` in parts that overlap by two strings.
+
+    An anchor in an overlap is found in both parts, at the same place.
+    """
     if len(data) <= most:
         yield data, ends, ids, 0
         return
@@ -111,7 +114,8 @@ def find_anchors(batches):
         anchor, around, doc, at, lo, hi = map(np.concatenate, zip(*held))
         order = np.lexsort((at, doc, around))
         later = np.r_[False, around[order][1:] == around[order][:-1]]
-        first, again = order[~later], order[later]
+        place = np.r_[False, (doc[order][1:] == doc[order][:-1]) & (at[order][1:] == at[order][:-1])]
+        first, again = order[~later], order[later & ~place]  # one place found twice is no copy of itself
         yield rows(*(x[first] for x in (anchor, around, doc, at, lo, hi)))
         yield spans_of(doc[again], lo[again], hi[again])
 
@@ -121,7 +125,7 @@ def find_anchors(batches):
         data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
         ends = ends - ends[0]
         ids = part.column(0).to_numpy(zero_copy_only=False)
-        for data, ends, ids, shift in manageable(data, ends, ids):
+        for data, ends, ids, shift in manageable(data, ends, ids, PART):
             at, anchor, around, lo, hi = anchors(data, ends)
             text_at = np.searchsorted(ends, at, side="right") - 1
             base = ends[text_at] - shift
@@ -152,7 +156,9 @@ def settle_equal(batches):
             continue
         before = last[0][:2] if last else (None, None)
         later = np.r_[(anchor[0], around[0]) == before, (anchor[1:] == anchor[:-1]) & (around[1:] == around[:-1])]
-        yield spans_of(doc[later], lo[later], hi[later])
+        place = np.r_[bool(last) and (doc[0], at[0]) == last[0][2:4], (doc[1:] == doc[:-1]) & (at[1:] == at[:-1])]
+        again = later & ~place
+        yield spans_of(doc[again], lo[again], hi[again])
         first = [c[~later] for c in (anchor, around, doc, at, lo, hi)]
         if last:
             first = [np.r_[np.array([a], c.dtype), c] for a, c in zip(last[0], first)]
@@ -233,7 +239,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Removes each byte covered by a 100-byte string that also starts earlier, in a row with a smaller key
     or further left in the same text; strings are judged on the input. A null text counts as empty,
-    and a row without a key keeps its text. Digests of 64 bits stand for 32-byte anchors and for their
+    and a row without a key keeps its text. Rows with one key must have equal texts; they are no copies of each other. Digests of 64 bits stand for 32-byte anchors and for their
     surroundings; everything that differs around equal anchors is compared byte by byte.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))

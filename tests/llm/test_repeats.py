@@ -54,5 +54,29 @@ def test_removed_passages_match_brute_force(spark, monkeypatch):
     assert got == brute_force(texts)
 
 
+def test_long_texts_are_cut_into_parts_without_loss(spark, monkeypatch):
+    draw = random.Random(3)
+    texts = ["".join(draw.choice("abcdefgh ") for _ in range(n)) for n in (9000, 300, 7000)]
+    texts += [texts[0][500:2500] + texts[2][:900], texts[2]]
+    monkeypatch.setattr(repeats, "PART", 1000)
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    ends = np.cumsum([0, *map(len, texts)])
+    assert len(list(repeats.manageable(data, ends, np.arange(len(texts)), 1000))) > 20
+
+    def with_small_parts(batches, find=repeats.find_anchors):
+        repeats.PART = 1000  # also in the worker's own copy of the module
+        return find(batches)
+
+    monkeypatch.setattr(repeats, "find_anchors", with_small_parts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    assert [tuple(r)[1:] for r in sorted(repeats.remove_repeats(docs).collect())] == brute_force(texts)
+
+
+def test_rows_that_occur_twice_keep_their_text(spark):
+    text = " ".join(map(str, range(200)))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
+    assert [r["n_removed"] for r in sorted(repeats.remove_repeats(docs).collect())] == [0, 0, len(text)]
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
