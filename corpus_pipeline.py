@@ -13,27 +13,40 @@ from carelake.llm import language, lines, packing, repeats, simhash
 from carelake.session import cut_lineage, scratch_path
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The distinct rows of ``docs`` with ``row``, a unique number in the order of doc_id; rows without one come last."""
+    if len(set(docs.agg(F.count("*"), F.countDistinct("doc_id")).first())) == 1:
+        return docs.withColumn("row", F.col("doc_id"))
+    order = F.col("doc_id").asc_nulls_last(), F.xxhash64("text")
+    path = scratch_path(docs.sparkSession, "numbered")
+    docs.distinct().repartitionByRange(*order).sortWithinPartitions(*order).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
 def with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """``docs`` with the texts of ``texts`` (doc_id, text) in place of its own, and their lengths."""
+    """``docs`` with the texts of ``texts`` (row, text) in place of its own, and their lengths, without ``row``."""
     changed = {"text": F.col("new_text")} | ({"n_chars": F.length("new_text").cast("long")} if "n_chars" in docs.columns else {})
-    return docs.drop("text").join(texts.select("doc_id", F.col("text").alias("new_text")), "doc_id").withColumns(changed).select(docs.columns)
+    return docs.drop("text").join(texts.select("row", F.col("text").alias("new_text")), "row").withColumns(changed).select(docs.columns).drop("row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text has a language; those without text or letters go."""
-    found = language.identify(docs, language.train(docs.filter(~language.held_out())))
-    return docs.join(found.filter(F.col("lang_pred") != language.UNKNOWN).select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    found = language.identify(rows, language.train(rows.filter(~language.held_out())), key="row")
+    return rows.join(found.filter(F.col("lang_pred") != language.UNKNOWN).select("row"), "row", "left_semi").select(docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without lines that also occur, alike, earlier; a document left without any line goes."""
-    return with_text(docs, lines.drop_repeated_lines(docs).filter("trim(text) <> ''"))
+    rows = numbered(docs)
+    return with_text(rows, lines.drop_repeated_lines(rows, key="row").filter("trim(text) <> ''"))
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    found = simhash.near_duplicates(docs, shingle=3, distance=2)
-    return docs.join(found.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = numbered(docs)
+    found = simhash.near_duplicates(rows, shingle=3, distance=2, key="row")
+    return rows.join(found.filter("row = component_id").select("row"), "row", "left_semi").select(docs.columns)
 
 
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +54,9 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A character of which only some bytes were removed goes as a whole.
     """
-    kept = repeats.remove_repeats(docs).select("doc_id", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    return with_text(docs, kept.withColumn("text", F.when(F.contains("text", F.lit("�")), F.replace("text", F.lit("�"), F.lit(""))).otherwise(F.col("text"))).filter("trim(text) <> ''"))
+    rows = numbered(docs)
+    kept = repeats.remove_repeats(rows, key="row").select("row", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
+    return with_text(rows, kept.withColumn("text", F.when(F.contains("text", F.lit("�")), F.replace("text", F.lit("�"), F.lit(""))).otherwise(F.col("text"))).filter("trim(text) <> ''"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,3 +42,21 @@ def test_pipeline(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.select("doc_id").distinct().count() > 0.5 * docs.count()
     assert packed.groupBy("sequence_id").sum("length").filter("`sum(length)` > 4096").count() == 0
+
+
+def test_repeated_rows_and_rows_without_id_pass_all_stages(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").filter("length(text) > 1000").orderBy("doc_id").limit(40).toPandas()
+    docs = docs.drop_duplicates("text").reset_index(drop=True)
+    ids = docs["doc_id"].astype(object)
+    ids[3] = ids[4] = None
+    ids[6] = ids[5]  # two texts under one id
+    rows = [tuple(r) for r in docs.assign(doc_id=ids).itertuples(index=False)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    clean = spark.createDataFrame([tuple(r) for r in docs.itertuples(index=False)], schema)
+    odd = spark.createDataFrame([*rows, rows[0], rows[3], (None, "12 34", "en", "none", 5)], schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        clean, odd = (spark.createDataFrame(stage(spark, d, small_dir).collect(), schema) for d in (clean, odd))
+        assert odd.count() == clean.count() > 20
+        assert odd.filter("doc_id IS NULL").count() == 2
+    packed = corpus_pipeline.packed_sequences(spark, odd, small_dir)
+    assert packed.agg({"length": "sum"}).first() == corpus_pipeline.packed_sequences(spark, clean, small_dir).agg({"length": "sum"}).first()
