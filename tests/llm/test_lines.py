@@ -1,5 +1,7 @@
 """Line de-duplication on small rows, and the whole pipeline on a small corpus."""
 
+import random
+
 import corpus_pipeline
 from carelake.llm import lines
 
@@ -30,6 +32,41 @@ def test_small_edits_in_long_lines_are_found(spark):
     assert texts_of(spark, [" ".join(words), unlike])[1][2] == 0
 
 
+def test_numbers_count(spark):
+    texts = ["apples", "12 apples", "97 apples", "12 34 56 pears and plums", "pears and plums", "2024", "1999", "31"]
+    assert [n for *_, n in texts_of(spark, texts)] == [0, 0, 1, 0, 0, 0, 1, 0]
+
+
+def test_recall_of_lines_at_the_least_similarity(spark):
+    draw = random.Random(5)
+    word = lambda n: "".join(draw.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    for least, most in ((5, 9), (10, 19), (20, 50)):
+        plain, edited = [], []
+        for k in range(200):
+            words = [word(draw.randint(3, 8)) for _ in range(draw.randint(least, most))]
+            plain.append(" ".join(words))
+            for i in draw.sample(range(len(words)), len(words) // 5 if k % 2 else 3 * len(words) // 10):
+                words[i] = word(len(words[i])) if k % 2 else "q" + words[i][1:]  # another word, or a typo
+            edited.append(" ".join(words))
+        # Edits that keep the length: the share of changed characters bounds the edit distance.
+        alike = [sum(x != y for x, y in zip(a, b)) <= 0.2 * len(a) for a, b in zip(plain, edited)]
+        got = texts_of(spark, plain + edited)
+        assert not any(n for *_, n in got[:200])
+        found = [n for (*_, n), close in zip(got[200:], alike) if close]
+        assert len(found) > 120 and sum(found) >= 0.85 * len(found), (least, sum(found), len(found))
+
+
+def test_lines_unlike_the_first_are_compared_with_each_other(spark, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD", 2)
+    monkeypatch.setattr(lines, "LEADS", 1)
+    draw = random.Random(2)
+    parts = [" ".join(f"{a}{draw.randrange(10)}{b}" for a in "klmnp" for b in "rstvw") for _ in range(6)]
+    texts = [" ".join(draw.sample(parts, 6)) for _ in range(6)]  # the same passages in another order
+    texts = [t.translate(str.maketrans("0123456789", "abcdefghij")) for t in texts]
+    got = texts_of(spark, texts + [t + " end" for t in texts])
+    assert [n for *_, n in got[6:]] == [1] * 6
+
+
 def test_no_lines(spark):
     assert texts_of(spark, []) == []
     assert texts_of(spark, [None, None]) == [(None, 0, 0)] * 2
