@@ -43,3 +43,22 @@ def map_values(df: DataFrame, key: str, value: str, fields: str, start: Callable
                      for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 
     return df.select(F.col(key).alias("key"), F.col(value).alias("value")).mapInArrow(run, schema)
+
+
+def add_values(df: DataFrame, keep: list[str], value: str, fields: str, start: Callable) -> DataFrame:
+    """The columns ``keep`` of every row, and the columns ``fields`` (DDL) that Python computes from ``value``.
+
+    ``start()`` runs once per task and returns a function from the values of a slice to the new
+    columns in order, each as long as the slice. Rows need no key and may repeat.
+    """
+    schema = StructType([*df.select(*keep).schema.fields, *StructType.fromDDL(fields).fields])
+    new = to_arrow_schema(StructType.fromDDL(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        work = start()
+        for part in slices(batches):
+            if part.num_rows:
+                columns = [pa.array(c, f.type) for c, f in zip(work(part.column(len(keep))), new, strict=True)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(keep)], *columns], schema.names)
+
+    return df.select(*keep, F.col(value).alias("__value")).mapInArrow(run, schema)
