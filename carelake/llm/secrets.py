@@ -266,5 +266,6 @@ def find_document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Secrets in all documents: how many of the base kinds, and where all of them are."""
     found = find_secrets(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     base = found.withColumn("base", F.filter("spans", lambda x: x["kind"].isin([r.kind for r in BASE])))
-    many = [F.size(F.filter("base", lambda x, kind=r.kind: x["kind"] == kind)).cast("long").alias(f"n_{r.kind}") for r in BASE]
+    of_kind = lambda kind: F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+    many = [of_kind(r.kind).alias(f"n_{r.kind}") for r in BASE]
     return base.select("doc_id", *many, F.sha2(listed("base").cast("binary"), 256).alias("base_sha256"), listed("spans").alias("spans"))

@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -48,6 +49,19 @@ def test_patterns_must_end_in_a_run(pattern):
         secrets.scanner((Rule("odd", pattern),))
 
 
+def test_secrets_of_documents(spark, small_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
+    rows = secrets.find_document_secrets(spark, small_dir).collect()
+    assert len(rows) == len(texts)
+    for r in rows:
+        every = plain_spans(texts[r.doc_id])
+        base = [s for s in every if s[0] in ("assign", "access", "hex")]
+        joined = [",".join(":".join(map(str, s)) for s in some) for some in (base, every)]
+        assert (r.n_assign, r.n_access, r.n_hex) == tuple(sum(s[0] == kind for s in base) for kind in ("assign", "access", "hex"))
+        assert (r.base_sha256, r.spans) == (sha256(joined[0].encode()).hexdigest(), joined[1])
+    assert sum(r.n_assign for r in rows) > 0
+
+
 def test_rules_can_be_chosen(spark):
     frame = spark.createDataFrame([("k", "id-12345 id-9")], "name string, body string")
     assert secrets.find_secrets(frame, (Rule("number", "id-[0-9]+", 3),), "name", "body").first().spans == [("number", 0, 8)]
