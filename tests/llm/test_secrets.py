@@ -49,9 +49,9 @@ def test_patterns_must_end_in_a_run(pattern):
         secrets.scanner((Rule("odd", pattern),))
 
 
-def test_secrets_of_documents(spark, small_dir):
-    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small_dir}/documents.parquet").collect()}
-    rows = secrets.find_document_secrets(spark, small_dir).collect()
+def test_secrets_of_documents(spark, medium_dir):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{medium_dir}/documents.parquet").collect()}
+    rows = secrets.find_document_secrets(spark, medium_dir).collect()
     assert len(rows) == len(texts)
     for r in rows:
         every = plain_spans(texts[r.doc_id])
