@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import map_values
+from carelake.llm.batches import add_values
 from carelake.session import cut_lineage
 
 #: Rule name, the ratio it looks at, and its cutoffs from the laxest to the strictest.
@@ -60,12 +60,14 @@ def measure_text(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated_words(words))
 
 
-def measure(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The counts of ``measure_text`` for every row; whole texts, one output row per input row."""
-    def start():
-        return lambda keys, texts: [keys, *zip(*map(measure_text, texts.to_pylist()))]
+def measure(docs: DataFrame, key: str = "doc_id", text: str = "text", stratum: str | None = None) -> DataFrame:
+    """The counts of ``measure_text`` for every row; whole texts, one output row per input row.
 
-    return map_values(docs, key, text, "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long", start)
+    With the name of a column ``stratum``, its value is kept too, so that rows which share a key or have none needn't be joined with it.
+    """
+    rows = docs.select(F.col(key), F.col(text).alias("__text"), *([F.col(stratum).cast("string").alias("stratum")] if stratum else []))
+    return add_values(rows, [key, *(["stratum"] if stratum else [])], "__text", "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long",
+                      lambda: lambda texts: list(zip(*map(measure_text, texts.to_pylist()))))
 
 
 def base_failed():
@@ -108,18 +110,18 @@ def certified_cutoffs(counts: list[tuple[str, str, int, int]], max_risk: float,
     return found
 
 
-def apply_rules(measured: DataFrame, labels: DataFrame, strata: DataFrame, key: str = "doc_id",
+def apply_rules(measured: DataFrame, labels: DataFrame, strata: DataFrame | None = None, key: str = "doc_id",
                 max_risk: float = 0.02, error: float = 0.05) -> DataFrame:
     """Add base_failed and kept to ``measured``.
 
-    ``labels`` has key and quality (1: good), ``strata`` has key and stratum; a null stratum counts
-    as one of its own. With probability 1 - ``error`` no stratum loses more than ``max_risk`` of
+    ``labels`` has key and quality (1: good), ``strata`` has key and stratum, unless ``measured`` has that column; a null stratum counts
+    as one of its own. Rows that share a key are judged each by itself. With probability 1 - ``error`` no stratum loses more than ``max_risk`` of
     its good documents to the certified rules. Strata with too few labels get no rule, and their
     documents are kept unless a base rule fails. ``measured`` is read several times: store it first.
     """
     spark = measured.sparkSession
-    rows = measured.join(strata.select(key, F.coalesce(F.col("stratum").cast("string"), F.lit("")).alias("stratum")), key, "left") \
-        .fillna({"stratum": ""}).withColumn("base_failed", base_failed())
+    rows = measured if strata is None else measured.join(strata.select(key, F.col("stratum").cast("string")), key, "left")
+    rows = rows.fillna({"stratum": ""}).withColumn("base_failed", base_failed())
     value = {rule: F.coalesce(F.expr(f"try_divide({a}, {b})"), F.lit(0.0)) for rule, (ratio, _) in RULES.items() for a, b in [ratio.split(" / ")]}
     level = lambda rule: sum(((value[rule] > c).cast("int") for c in RULES[rule][1]), F.lit(0))
     good = labels.filter("quality = 1").select(key).distinct()
@@ -140,6 +142,6 @@ def apply_rules(measured: DataFrame, labels: DataFrame, strata: DataFrame, key:
 def filter_by_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality counts and verdict of every document; cutoffs certified per language."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    measured = cut_lineage(measure(docs))
-    return apply_rules(measured, spark.read.parquet(f"{sf_dir}/labels.parquet"), docs.select("doc_id", F.col("lang").alias("stratum"))) \
+    measured = cut_lineage(measure(docs, stratum="lang"))
+    return apply_rules(measured, spark.read.parquet(f"{sf_dir}/labels.parquet")) \
         .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "stratum")

@@ -134,7 +134,7 @@ def find_anchors(batches):
         if count > GATHERED:
             yield from settle()
             held, count = [], 0
-    if held:
+    if count:
         yield from settle()
 
 
@@ -223,6 +223,15 @@ def compare(group: pa.Table) -> pa.Table:
     return pa.table({"doc": pa.array(doc, pa.int64()), "lo": pa.array(lo, pa.int32()), "hi": pa.array(hi, pa.int32())})
 
 
+def whole_characters(text: bytes, lo: int, hi: int) -> tuple[int, int]:
+    """The span widened so that it cuts no UTF-8 character in two."""
+    while 0 < lo < len(text) and text[lo] & 0xC0 == 0x80:
+        lo -= 1
+    while hi < len(text) and text[hi] & 0xC0 == 0x80:
+        hi += 1
+    return lo, hi
+
+
 def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     """What is left of the text, and the number of runs removed."""
     kept, at, runs = [], 0, 0
@@ -234,13 +243,14 @@ def remove_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]
     return b"".join([*kept, text[at:]]), runs
 
 
-def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", characters: bool = False) -> DataFrame:
     """key, n_bytes, n_removed, n_spans and kept (binary) of every row.
 
     Removes each byte covered by a 100-byte string that also starts earlier, in a row with a smaller key
     or further left in the same text; strings are judged on the input. A null text counts as empty,
     and a row without a key keeps its text. Rows with one key must have equal texts; they are no copies of each other. Digests of 64 bits stand for 32-byte anchors and for their
-    surroundings; everything that differs around equal anchors is compared byte by byte.
+    surroundings; everything that differs around equal anchors is compared byte by byte. With ``characters``, a
+    character of which some bytes are removed goes as a whole.
     """
     texts = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
     kind = "anchor long, around long, doc long, at int, lo int, hi int"
@@ -262,7 +272,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             out = []
             for doc, text, some in zip(*(c.to_pylist() for c in part.columns)):
                 text = text or b""
-                kept, runs = remove_spans(text, [(s["lo"], s["hi"]) for s in some or ()])
+                places = [(s["lo"], s["hi"]) for s in some or ()]
+                kept, runs = remove_spans(text, [whole_characters(text, *p) for p in places] if characters else places)
                 out.append((doc, len(text), len(text) - len(kept), runs, kept))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 4 + (pa.binary(),))],

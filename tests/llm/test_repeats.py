@@ -80,3 +80,17 @@ def test_rows_that_occur_twice_keep_their_text(spark):
 
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("texts", [["short"], [None, None], [""], ["a", "b", "c", "d"]])
+def test_texts_without_room_for_a_passage(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(max(1, len(texts)))
+    got = sorted((r.doc_id, r.n_removed, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect())
+    assert got == [(k, 0, (t or "").encode()) for k, t in enumerate(texts)]
+
+
+def test_no_character_is_cut_and_none_is_lost(spark):
+    passage = "".join(chr(0x4E00 + 7 * k) for k in range(60))
+    docs = spark.createDataFrame([(1, f"\ufffd one {passage}"), (2, f"\ufffd é{passage}ü \ufffd"), (3, "caf\ufffd 0 1")], "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept).decode() for r in repeats.remove_repeats(docs, characters=True).collect()}
+    assert got == {1: f"\ufffd one {passage}", 2: "\ufffd éü \ufffd", 3: "caf\ufffd 0 1"}

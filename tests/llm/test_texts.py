@@ -116,6 +116,14 @@ def test_quality_measures_match_brute_force():
         assert quality_rules.measure_text(text) == simple_measures(text)
 
 
+def test_quality_of_rows_that_share_a_key(spark):
+    text = " ".join(f"word{k}" for k in range(30))
+    docs = spark.createDataFrame([(1, text, "en"), (1, text, "en"), (None, text, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    rows = quality_rules.apply_rules(quality_rules.measure(docs, stratum="lang"), labels).collect()
+    assert [(r.n_words, r.kept) for r in rows] == [(30, True)] * 3
+
+
 def test_quality_cutoffs_keep_good_documents(spark):
     good = [" ".join(f"word{draw}x{k}" for k in range(40)) for draw in range(1500)]
     bad = [" ".join(f"w{draw}x{k}###" for k in range(40)) for draw in range(300)]
