@@ -55,8 +55,8 @@ def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     A character of which only some bytes were removed goes as a whole.
     """
     rows = numbered(docs)
-    kept = repeats.remove_repeats(rows, key="row").select("row", F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
-    return with_text(rows, kept.withColumn("text", F.when(F.contains("text", F.lit("�")), F.replace("text", F.lit("�"), F.lit(""))).otherwise(F.col("text"))).filter("trim(text) <> ''"))
+    kept = repeats.remove_repeats(rows, key="row", characters=True).select("row", F.col("kept").cast("string").alias("text"))
+    return with_text(rows, kept.filter("trim(text) <> ''"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
