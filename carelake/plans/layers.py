@@ -94,7 +94,7 @@ def read_bronze(spark: SparkSession, bronze_path: str, since: dt.datetime | None
 
 def write_silver(df: DataFrame, silver_path: str) -> None:
     """Write Silver partitioned by source_system with files clustered on patient_id."""
-    files.overwrite_table(clustered(df, KEY, ("source_system",)), silver_path, ("source_system",), keep_layout=True)
+    files.overwrite_table(clustered(files.empty_marked(df, ("source_system",)), KEY, ("source_system",)), silver_path, ("source_system",), keep_layout=True)
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -120,10 +120,15 @@ def refine_into_silver(spark: SparkSession, bronze_rows: DataFrame, silver_path:
 # ---------------------------------------------------------------- Gold
 
 def refresh_gold(silver_rows: DataFrame, gold_path: str, clock: dt.datetime | Column | None = None,
-                 lineage_path: str | None = None) -> DataFrame:
-    """Rebuild Gold from Silver, replacing contents and schema, partitioned by department."""
+                 lineage_path: str | None = None, name: str | None = None) -> DataFrame:
+    """Rebuild Gold from Silver, replacing contents and schema, partitioned by department.
+
+    With a ``name`` the catalog's table of that name becomes the new Gold once it is complete.
+    """
     spark = silver_rows.sparkSession
     files.overwrite_table(summarize_groups(silver_rows, clock), gold_path, ("department",))
+    if name:
+        files.publish(spark, gold_path, name)
     if lineage_path:
         lineage_log.record_step(spark, lineage_path, SILVER_NAME, GOLD_NAME, "aggregation",
                                 "Summary by department, gender and diagnosis",
@@ -181,10 +186,14 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replace a folder holding Bronze by Gold (partitioned by department), schema included."""
+    """Replace a folder holding Bronze by Gold (partitioned by department), schema included.
+
+    Any reader of the folder then finds just Gold. Where readers must find a whole table at any time, use ``refresh_gold``.
+    """
     path = scratch_path(spark, "overwrite")
     ingest_landed_rows(T.landed_rows(spark, tables_dir), path)
-    files.overwrite_table(T.gold(spark, tables_dir), path, ("department",))
+    gold = files.empty_marked(T.gold(spark, tables_dir), ("department",))
+    gold.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("department").parquet(path)
     return files.read_table(spark, path, GOLD_SCHEMA, GOLD_COLUMNS)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelake.functions import normalized_text
 from carelake.models import forest, scoring
 from carelake.operators.aggregate import column_moments
 from carelake.operators.cleanse import normalize_strings
@@ -18,7 +19,7 @@ from carelake.plans import tables as TB
 from carelake.presets import DECODED_COLUMNS, KEY, MESSAGE_SCHEMA, RAW_MESSAGE_SCHEMA, STREAM_BRONZE_SCHEMA
 from carelake.session import scratch_path
 from carelake.sources import lineage_log, messages
-from carelake.streaming import decode, sinks, windows
+from carelake.streaming import baseline, decode, pairs, sinks, windows
 
 MESSAGE_TABLE = "admission_messages.parquet"
 STREAM_BRONZE_NAME = "lake://bronze/admissions_stream"
@@ -108,6 +109,34 @@ def stream_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def pair_resent(raw: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append each message sent again within a minute, with its original, to a table of their own; rerunning goes on from the checkpoint."""
+    sinks.run_to_end(sinks.start_append(pairs.resent_pairs(decode.readable_messages(raw)), sink, checkpoint))
+
+
+def stream_resent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages of the topic that were sent again within a minute, each with its original."""
+    sink = scratch_path(spark, "resent_pairs")
+    pair_resent(topic(spark, tables_dir), sink, scratch_path(spark, "resent_pairs-checkpoint"))
+    return spark.read.schema("original_offset long, copy_offset long, seconds_between double").parquet(sink)
+
+
+def watch_departments(raw: DataFrame, sink: str, state: str, checkpoint: str) -> None:
+    """Hold each message's cost against all that its department sent before; rerunning goes on from the checkpoint.
+
+    Messages must arrive in the order of their offsets. Those without department or cost are left out.
+    """
+    costs = decode.decode_messages(raw).select("msg_offset", normalized_text("department").alias("department"), "cost")
+    sinks.run_to_end(baseline.start_baseline(costs.filter("department IS NOT NULL AND cost IS NOT NULL"), sink, state, checkpoint, "department", "cost", "msg_offset"))
+
+
+def stream_department_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every priced message with its department's running baseline, and whether it is out of line."""
+    sink = scratch_path(spark, "department_costs")
+    watch_departments(topic(spark, tables_dir), sink, scratch_path(spark, "department_baselines"), scratch_path(spark, "department_costs-checkpoint"))
+    return spark.read.parquet(sink).drop("batch_id")
+
+
 def upsert_live_silver(raw: DataFrame, sink: str, checkpoint: str, lineage_path: str | None = None,
                        topic_name: str = "stream://admissions-ingest") -> None:
     """Keep each patient's newest message in a live Silver table; rerunning continues from the checkpoint.

@@ -22,7 +22,8 @@ _CSV_NULL_MARKER = "\u0000"
 _EMPTY_PARTITION = "__EMPTY__"
 
 
-def _empty_marked(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def empty_marked(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """``df`` as it is written: partition columns hold no empty strings. Doing it twice changes nothing."""
     text = [f.name for f in df.schema.fields if f.name in partition_by and isinstance(f.dataType, T.StringType)]
     return df.withColumns({c: F.when(F.col(c) == "", _EMPTY_PARTITION).otherwise(F.col(c)) for c in text}) if text else df
 
@@ -174,7 +175,7 @@ def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = (
     folder and task) while adaptive execution splits an oversized (hot) value across tasks.
     """
     folder = current_folder(df.sparkSession, path)
-    _rebalanced(_empty_marked(df, partition_by), partition_by).write.mode("append").partitionBy(*partition_by).parquet(folder)
+    _rebalanced(empty_marked(df, partition_by), partition_by).write.mode("append").partitionBy(*partition_by).parquet(folder)
 
 
 def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -190,14 +191,27 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     Until then, and if the write breaks off, they see the old table; so ``df`` may itself read it.
     Earlier versions stay, for readers still on them, until the storage's own retention removes them.
     One writer at a time may replace a table. ``keep_layout`` writes the frame's partitioning as it
-    is (for clustered writes).
+    is; for a clustered write, put the rows of ``empty_marked`` in order, since Spark sorts again if a partition column is changed after that.
     """
-    df = _empty_marked(df, partition_by)
+    df = df if keep_layout else empty_marked(df, partition_by)
     out = _rebalanced(df, partition_by) if partition_by and not keep_layout else df
     (out.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         .partitionBy(*partition_by).parquet(next_version(df.sparkSession, path)))
 
 
+def publish(spark: SparkSession, path: str, name: str) -> None:
+    """Let Spark's catalog name the current version of a table: ``spark.table(name)`` and SQL find it like any other.
+
+    The catalog switches from the old version to the new one at once.
+    """
+    folder = current_folder(spark, path)
+    columns = []
+    for f in spark.read.parquet(folder).schema.fields:
+        value = f"`{f.name}`"
+        columns.append(f"CASE WHEN {value} = '{_EMPTY_PARTITION}' THEN '' ELSE {value} END AS {value}" if isinstance(f.dataType, T.StringType) else value)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} FROM parquet.`{folder}`")
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Read a (partitioned) Parquet layer; partition columns are restored from folder names.

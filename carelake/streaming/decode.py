@@ -54,6 +54,12 @@ def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return out.select("msg_offset", *fields, "ingestion_timestamp", *keep)
 
 
+def readable_messages(raw: DataFrame) -> DataFrame:
+    """The messages whose bytes are UTF-8 text of exactly one JSON object."""
+    text = F.col("msg_value").cast("string")
+    return raw.filter(F.coalesce(F.schema_of_variant(F.when(F.is_valid_utf8(text), _json_value(text))), F.lit("")).startswith("OBJECT"))
+
+
 def unusable_messages(raw: DataFrame) -> DataFrame:
     """The messages that can't be used as sent, bytes unchanged, each with the first ``reason`` that holds.
 
