@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import aggregate, anomaly, distribution, landing
 from carelake.operators import quality as Q
+from carelake.operators.segments import change_points
 from carelake.plans import tables as T
 from carelake.presets import DIAGNOSIS_CODES, GENDERS, GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
@@ -54,6 +55,11 @@ def drift_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomaly.temporal_drift(T.bronze(spark, tables_dir), "admission_date", by=["source_system"])
 
 
+def volume_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of days on which a source system's admission volume kept one level: outages, surges and lasting shifts."""
+    return change_points(T.bronze(spark, tables_dir), "source_system", "admission_date")
+
+
 def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source system: newest Bronze load, its age against the newest load overall, fresh within 24 h."""
     return Q.freshness(T.bronze(spark, tables_dir))
