@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from carelake.operators import aggregate, anomaly, distribution, landing
 from carelake.operators import quality as Q
+from carelake.operators.profiles import profile_ranges, summarize_dates
 from carelake.operators.segments import change_points
 from carelake.plans import tables as T
 from carelake.presets import DIAGNOSIS_CODES, GENDERS, GOLD_RULES, SILVER_RULES
 from carelake.session import scratch_path
-from carelake.sources import reports
+from carelake.sources import files, reports
 
 
 def column_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,6 +61,22 @@ def volume_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return change_points(T.bronze(spark, tables_dir), "source_system", "admission_date")
 
 
+def store_date_summaries(bronze: DataFrame, path: str) -> None:
+    """Add the summaries of those load dates that have none in ``path`` yet; stored ones never change."""
+    spark = bronze.sparkSession
+    if files.table_exists(spark, path):
+        bronze = bronze.join(spark.read.parquet(path).select("ingestion_date"), "ingestion_date", "left_anti")
+    summarize_dates(bronze).write.mode("append").parquet(path)
+
+
+def load_date_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, patients and cost quartiles of every month of loads and of all loads, from one stored summary per load date."""
+    path = scratch_path(spark, "date_summaries")
+    store_date_summaries(T.bronze(spark, tables_dir), path)
+    period = F.explode(F.array(F.date_format("ingestion_date", "yyyy-MM"), F.lit("all")))
+    return profile_ranges(spark.read.parquet(path).withColumn("period", period))
+
+
 def freshness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per source system: newest Bronze load, its age against the newest load overall, fresh within 24 h."""
     return Q.freshness(T.bronze(spark, tables_dir))
