@@ -33,3 +33,26 @@ def upstream_closure(log: DataFrame, max_depth: int | None = None) -> DataFrame:
             break
         reach = cut_lineage(reach.unionByName(frontier))
     return reach.select("dataset", "upstream", F.col("depth").cast("int").alias("depth"))
+
+
+def first_arrivals(log: DataFrame) -> DataFrame:
+    """``dataset, origin, first_at``: the earliest time from which each dataset can hold each original source's data.
+
+    An origin is a source that no step writes. Data moves along steps none of which is earlier than the one before; steps of
+    equal time may follow each other in any order. Steps without an ISO time (UTC) are left out, and slashes at the end of
+    a name don't count. Only the earliest arrival matters for all later steps, so each pass extends the arrivals that
+    the last one found or brought forward, and keeps the earliest per pair.
+    """
+    named = [F.regexp_replace(c, "/+$", "").alias(c) for c in ("source", "target")]
+    iso = F.regexp_extract("timestamp", r"^(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?)(Z|\+00:00)?$", 1)
+    steps = cut_lineage(log.select(*named, F.concat(iso, F.lit("Z")).try_cast("timestamp").alias("at")).dropna().distinct())
+    written = steps.select(F.col("target").alias("source")).distinct()
+    newest = arrived = cut_lineage(steps.join(written, "source", "left_anti").groupBy(F.col("target").alias("dataset"), F.col("source").alias("origin"))
+                                   .agg(F.min("at").alias("first_at")))
+    while not newest.isEmpty():
+        onward = newest.join(steps, (newest["dataset"] == steps["source"]) & (steps["at"] >= newest["first_at"])) \
+            .groupBy(F.col("target").alias("dataset"), "origin").agg(F.min("at").alias("first_at"))
+        known = arrived.withColumnRenamed("first_at", "known")
+        newest = cut_lineage(onward.join(known, ["dataset", "origin"], "left").filter("known IS NULL OR first_at < known").drop("known"))
+        arrived = cut_lineage(arrived.union(newest).groupBy("dataset", "origin").agg(F.min("first_at").alias("first_at")))
+    return arrived

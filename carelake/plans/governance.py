@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators import governance as G
-from carelake.operators.lineage import upstream_closure
+from carelake.operators.generalize import generalize
+from carelake.operators.lineage import first_arrivals, upstream_closure
 from carelake.plans import tables as T
 from carelake.plans.layers import SILVER_NAME
 from carelake.presets import PII_REDACT_COLUMNS
@@ -17,6 +18,7 @@ from carelake.sources import files, lineage_log
 
 MASKED_NAME = "lake://published/admissions_masked"
 RESEARCH_NAME = "lake://published/admissions_research"
+GENERALIZED_NAME = "lake://published/admissions_generalized"
 
 
 def hash_identifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,6 +89,36 @@ def research_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
                             lineage_path=scratch_path(spark, "lineage"))
 
 
+def publish_generalized(silver_rows: DataFrame, path: str, min_group: int = 5, min_diagnoses: int = 3,
+                        lineage_path: str | None = None) -> DataFrame:
+    """Write all of Silver without identifiers, with age, gender and department widened to ranges; the written table read back.
+
+    Every row is in a group of at least ``min_group`` patients with ``min_diagnoses`` different diagnoses, no wider than needed.
+    """
+    spark, ranges = silver_rows.sparkSession, ["age", "gender", "department"]
+    own = ["diagnosis_code", "cost", "readmitted"]
+    # Read twice by the grouping: for its counts and for the rows.
+    rows = cut_lineage(silver_rows.select(*ranges, *own))
+    out = generalize(rows, ranges, "diagnosis_code", min_group, min_diagnoses) \
+        .select("group_id", *[f"{c}_{end}" for c in ranges for end in ("from", "to")], "group_size", *own)
+    files.overwrite_table(out, path)
+    if lineage_path:
+        lineage_log.record_step(spark, lineage_path, SILVER_NAME, GENERALIZED_NAME, "publication",
+                                f"Rows in groups of at least {min_group} patients and {min_diagnoses} diagnoses")
+    return files.read_table(spark, path, columns=out.columns)
+
+
+def generalized_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every patient of Silver in generalized form to a fresh folder."""
+    return publish_generalized(T.silver(spark, tables_dir), scratch_path(spark, "generalized"),
+                               lineage_path=scratch_path(spark, "lineage"))
+
+
+def lineage_first_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """From when on each dataset can hold each original source's data: which landed files went into the Gold of a given time."""
+    return first_arrivals(T.table(spark, tables_dir, "lineage_events"))
+
+
 def lineage_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every dataset with all its upstream datasets in the lineage log and the shortest path length."""
     return upstream_closure(T.table(spark, tables_dir, "lineage_events"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.models import features, forest, metrics, scoring
+from carelake.models import explain, features, forest, metrics, scoring
 from carelake.operators.anomaly import mix_drift
 from carelake.operators.governance import add_age_band
 from carelake.plans import tables as TB
@@ -156,6 +156,12 @@ def score_cost(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.score_cost(model, TB.table(spark, tables_dir, "score_requests"))
 
 
+def explain_cost_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each feature adds to or takes from the predicted cost of every scoring request."""
+    path = _saved_cost_model(TB.silver(spark, tables_dir))
+    return explain.explain_cost(forest.load_model(path), explain.saved_nodes(spark, path), TB.table(spark, tables_dir, "score_requests"))
+
+
 def score_readmission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readmission risk and band of every scoring request with the saved readmission model."""
     model = forest.load_model(_saved_readmission_model(TB.silver(spark, tables_dir)))
