@@ -67,6 +67,32 @@ def test_lines_unlike_the_first_are_compared_with_each_other(spark, monkeypatch)
     assert [n for *_, n in got[6:]] == [1] * 6
 
 
+def edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_compared_lines_by_brute_force(spark):
+    draw = random.Random(8)
+    texts = ["a", "a a", "a a a", "b", "a b a", "ab a", "é", "é é é é é"]
+    for _ in range(60):
+        words = [draw.choice(["a", "bb", "ccc", "dddd", "ééééé"]) for _ in range(draw.randint(5, 14))]
+        texts.append(" ".join(words))
+        words[draw.randrange(len(words))] = draw.choice(["a", "bx", "a bb"])
+        texts.append(" ".join(words))
+        del words[draw.randrange(len(words))]
+        texts.append(" ".join(words))
+    table = spark.createDataFrame(list(enumerate(texts)), "line long, text string")
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, min(a + 6, len(texts)))]
+    got = {tuple(r) for r in lines.alike(spark.createDataFrame(pairs, "a long, b long"), table).collect()}
+    want = {(a, b) for a, b in pairs if 5 * edits(texts[a], texts[b]) <= max(len(texts[a]), len(texts[b]))}
+    assert got == want and len(want) > 60
+
+
 def test_no_lines(spark):
     assert texts_of(spark, []) == []
     assert texts_of(spark, [None, None]) == [(None, 0, 0)] * 2
