@@ -11,7 +11,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-PLAN_MODULES = ["layers", "quality", "reports", "governance", "models", "streams", "medallion"]
+PLAN_MODULES = ["layers", "quality", "reports", "governance", "admissions", "models", "streams", "medallion"]
 
 
 def jobs() -> dict[str, Callable]:

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from carelake.models.forest import COST_CATEGORIES
 from carelake.models.scoring import prepare_requests
 from carelake.session import cut_lineage
+from carelake.sources import files
 
 
 def saved_nodes(spark: SparkSession, model_path: str) -> DataFrame:
     """One row per tree and node of the forest in a saved pipeline: tree, id, value, left, right and split (NULL in leaves)."""
-    saved = spark.read.parquet(f"{model_path}/stages/*RandomForest*/data")
+    saved = spark.read.parquet(f"{files.current_folder(spark, model_path)}/stages/*RandomForest*/data")
     return saved.select(F.col("treeID").alias("tree"), "nodeData.id", F.col("nodeData.prediction").alias("value"),
                         F.col("nodeData.leftChild").alias("left"), F.col("nodeData.rightChild").alias("right"), "nodeData.split")
 

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions import is_number
@@ -16,6 +16,7 @@ from carelake.models.features import category_indexer, feature_assembler, hash_s
 from carelake.presets import (
     FOREST_BINS, FOREST_DEPTH, FOREST_SEED, FOREST_TREES, KEY, READMISSION_AGE, READMISSION_COST,
 )
+from carelake.sources import files
 
 COST_CATEGORIES = ["gender", "department", "diagnosis_code"]
 READMISSION_CATEGORIES = ["gender", "department"]
@@ -97,11 +98,18 @@ def positive_probability(predictions: DataFrame, column: str = "probability") ->
     return vector_to_array(predictions[column])[1]
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing whatever model the path held."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline as the newest version at ``path``; returns the version's own folder.
+
+    Earlier versions stay beside it and can be loaded from their folders. Until the new one is complete, ``path`` gives the one before.
+    """
+    spark = SparkSession.active()
+    folder = files.next_version(spark, path)
+    model.save(folder)
+    files.finish_version(spark, folder)
+    return folder
 
 
 def load_model(path: str) -> PipelineModel:
-    """Load a saved pipeline."""
-    return PipelineModel.load(path)
+    """Load the newest complete version of a saved pipeline, or the one in a version's own folder."""
+    return PipelineModel.load(files.current_folder(SparkSession.active(), path))

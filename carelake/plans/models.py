@@ -5,22 +5,30 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from carelake.models import explain, features, forest, metrics, scoring
+from carelake.models import explain, features, forest, metrics, outcomes, scoring
 from carelake.operators.anomaly import mix_drift
 from carelake.operators.governance import add_age_band
+from carelake.operators.cleanse import refine
+from carelake.plans import admissions
 from carelake.plans import tables as TB
-from carelake.plans.layers import SILVER_NAME
+from carelake.plans.layers import BRONZE_NAME, SILVER_NAME
 from carelake.presets import COST_FEATURES, FOREST_TREES, KEY
 from carelake.session import cut_lineage, scratch_path
 from carelake.sources import files, lineage_log
 
 COST_MODEL_NAME = "lake://models/cost_predictor"
 READMISSION_MODEL_NAME = "lake://models/readmission_predictor"
+OUTCOME_MODEL_NAME = "lake://models/outcome_predictor"
 CLASSIFIER_TYPE = "random_forest_classifier"
+# The ends of the quarters (UTC) after which the cost model is trained anew.
+QUARTER_ENDS = [dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 7, 1, tzinfo=dt.timezone.utc),
+                dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc), dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)]
+VERSION_SCHEMA = "version int, trained_until timestamp, n_train bigint, n_test bigint, rmse double, num_trees int, features string, folder string"
 
 
 def record_metrics(spark: SparkSession, path: str, model: str, values: dict) -> None:
@@ -210,3 +218,69 @@ def request_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     requests = scoring.prepare_requests(TB.table(spark, tables_dir, "score_requests"))
     return mix_drift(add_age_band(requests), add_age_band(TB.silver(spark, tables_dir)),
                      ["age_range", "gender", "department", "diagnosis_code"])
+
+
+def train_versions(bronze: DataFrame, model_path: str, versions_path: str, moments: list[dt.datetime]) -> DataFrame:
+    """Train the cost model on what Bronze held at each of ``moments``, in order; all versions with their metrics.
+
+    Every version is saved beside the earlier ones and recorded with its parameters, its folder and its error on the same
+    rows: those of patients whom no version learned from, as they are in today's Silver. A moment without training rows gives no version.
+    """
+    spark = bronze.sparkSession
+    inputs = [KEY, "age", *forest.COST_CATEGORIES, "cost"]
+    test = features.hash_split(forest.model_rows(refine(bronze)).select(inputs), KEY)[1].persist()
+    for number, until in enumerate(moments, 1):
+        silver = refine(bronze.filter(F.col("ingestion_timestamp") < F.lit(until).cast("timestamp"))).select(inputs).persist()
+        n_train = features.hash_split(forest.model_rows(silver), KEY)[0].count()
+        if n_train:
+            fitted = forest.fit_cost_model(silver)
+            m = metrics.rmse(fitted.model.transform(test)).first()
+            folder = forest.save_model(fitted.model, model_path)
+            fitted.release()
+            spark.createDataFrame([(number, until, n_train, m.n, m.rmse, FOREST_TREES, ",".join(COST_FEATURES), folder)], VERSION_SCHEMA) \
+                .coalesce(1).write.mode("append").parquet(versions_path)
+        silver.unpersist()
+    test.unpersist()
+    return read_versions(spark, versions_path)
+
+
+def read_versions(spark: SparkSession, versions_path: str) -> DataFrame:
+    """All recorded model versions; ``serving`` marks the one with the least error, of equals the newest."""
+    recorded = files.table_exists(spark, versions_path)
+    versions = spark.read.schema(VERSION_SCHEMA).parquet(versions_path) if recorded else spark.createDataFrame([], VERSION_SCHEMA)
+    best = versions.agg(F.max_by("version", F.struct(-F.col("rmse"), "version"))).scalar()
+    return versions.withColumn("serving", F.coalesce(F.col("version") == best, F.lit(False)))
+
+
+def load_serving(spark: SparkSession, versions_path: str) -> PipelineModel:
+    """The model version that serves, for scoring."""
+    return forest.load_model(read_versions(spark, versions_path).filter("serving").first().folder)
+
+
+def cost_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cost model trained after every quarter, each version with its error on the same held-out rows."""
+    versions = train_versions(TB.bronze(spark, tables_dir), scratch_path(spark, "cost_model"), scratch_path(spark, "model_versions"), QUARTER_ENDS)
+    return versions.select("version", "trained_until", "n_train", "n_test", "rmse", "serving")
+
+
+def refresh_outcome_model(bronze: DataFrame, model_path: str, metrics_path: str, report_path: str, lineage_path: str | None = None) -> DataFrame:
+    """Train and save the calibrated model of true readmissions; the held-out admissions with their risk.
+
+    Records the area under the ROC curve, and per risk band how the mean risk compares with the share who came back.
+    """
+    spark = bronze.sparkSession
+    train, test = features.hash_split(cut_lineage(outcomes.outcome_features(admissions.admissions_with_outcome(bronze))), KEY)
+    forest.save_model(outcomes.fit_outcome_model(train), model_path)
+    rated = cut_lineage(outcomes.rate_outcomes(forest.load_model(model_path), test).select("record_id", outcomes.LABEL, "raw_risk", "risk", "status"))
+    files.overwrite_table(outcomes.reliability(rated), report_path)
+    a = metrics.auc(rated, outcomes.LABEL, "risk").first()
+    record_metrics(spark, metrics_path, OUTCOME_MODEL_NAME, {"auc": a.auc, "n_train": train.count(), "n_test": a.positives + a.negatives})
+    if lineage_path:
+        lineage_log.record_step(spark, lineage_path, BRONZE_NAME, OUTCOME_MODEL_NAME, "training", "Calibrated risk of true readmissions")
+    return rated.drop("raw_risk")
+
+
+def readmission_outcome_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk of a true 30-day readmission for every held-out admission."""
+    return refresh_outcome_model(TB.bronze(spark, tables_dir), scratch_path(spark, "outcome_model"), scratch_path(spark, "model_metrics"),
+                                 scratch_path(spark, "reliability"), scratch_path(spark, "lineage"))

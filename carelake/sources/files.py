@@ -168,6 +168,12 @@ def next_version(spark: SparkSession, path: str) -> str:
     return f"{path.rstrip('/')}/{_VERSIONS}/{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
+def finish_version(spark: SparkSession, folder: str) -> None:
+    """Mark a version as complete that was written by something that doesn't do so itself."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    done.getFileSystem(spark._jsc.hadoopConfiguration()).create(done).close()
+
+
 def append_partitioned(df: DataFrame, path: str, partition_by: Sequence[str] = ("ingestion_date",)) -> None:
     """Append to a Parquet table with one folder per partition value; existing files are never rewritten.
 
