@@ -32,13 +32,14 @@ def _typed_field(name: str, kind: str) -> Column:
 def _json_value(text: Column) -> Column:
     """The one JSON value that a text holds, NULL if it holds anything else.
 
-    The parser ignores what follows a complete value. Inside an array and inside an object there is
-    no text that could follow without breaking one of the two.
+    The parser ignores what follows a complete value. So the text goes into an array before its own hash: only if that
+    comes second was the text read to its end as one value. The value is taken by an index that is NULL otherwise, as Spark
+    would parse the text again for the branch of a condition.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    alone = F.try_variant_get(parsed, "$[1]", "variant").isNull()
-    return F.when(whole & alone, F.try_variant_get(parsed, "$[0]", "variant"))
+    own = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), own.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(parsed, "$[1]", "long") == own
+    return F.get(F.array(F.try_variant_get(parsed, "$[0]", "variant")), F.when(whole, 0))
 
 
 def decode_messages(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

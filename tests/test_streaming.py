@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
 
 from carelake.plans.streams import MESSAGE_KEY
 from carelake.presets import RAW_MESSAGE_SCHEMA
@@ -138,3 +139,17 @@ def test_event_time_windows_drop_events_behind_watermark(spark):
     at_1215 = [r for r in out if r.window_start == dt.datetime(2024, 12, 1, 12, 15)][0]
     assert at_1215.record_count == 1 and at_1215.avg_cost == 30.0
     assert sum(r.record_count for r in out) == 3 * 5
+
+
+def test_only_whole_json_values_are_read(spark):
+    # Made-up message texts, some cut short or followed by something else.
+    texts = ['{"age":1}', '{"age":1} x', '{"age":1}}', '{"age":1},2', '{"age":1}] x', '{"age":1}}] x', "", "  ", "1", '"a', "[1", "[1]", ' {"age":3} ',
+             '{"age":1},', "1,2] x", '{"age":', "}{", ",", "1.", "1 2", '{"age":2}\n']
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)], "msg_offset long, msg_value binary").withColumn("broker_ts", F.current_timestamp())
+    got = {r.msg_offset: r.age for r in decode.decode_messages(rows).collect()}
+    for i, text in enumerate(texts):
+        try:
+            value = json.loads(text)
+        except ValueError:
+            value = None
+        assert got[i] == (value["age"] if isinstance(value, dict) else None), text
