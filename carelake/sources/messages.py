@@ -30,13 +30,15 @@ def kafka_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
 
 def message_files(spark: SparkSession, folder: str, glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of message files as a stream (every file present counts as new data)."""
+    """Read a folder of message files as a stream (every file present counts as new data).
+
+    ``glob`` picks what is read of the folder: files, or folders with all files in them.
+    """
     reader = spark.readStream.schema(RAW_MESSAGE_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # In braces, a plain name is a pattern too: Spark streams from a single file only if a pattern finds it.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{glob}}}" if glob else folder)
 
 
 def table_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
