@@ -32,6 +32,7 @@ def tables(spark):
     ("stream_json_decode", MESSAGES),
     ("stream_quarantine", 2),
     ("stream_silver", MESSAGES - 2),
+    ("stream_sliding_stats", 5),
 ])
 def test_every_file_of_the_topic_is_read(spark, tables, job, rows):
     assert getattr(streams, job)(spark, tables).count() == rows
