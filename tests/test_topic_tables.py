@@ -33,6 +33,7 @@ def tables(spark):
     ("stream_quarantine", 2),
     ("stream_silver", MESSAGES - 2),
     ("stream_sliding_stats", 5),
+    ("stream_score_cost", MESSAGES),
 ])
 def test_every_file_of_the_topic_is_read(spark, tables, job, rows):
     assert getattr(streams, job)(spark, tables).count() == rows
