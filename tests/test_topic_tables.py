@@ -35,6 +35,7 @@ def tables(spark):
     ("stream_sliding_stats", 5),
     ("stream_score_cost", MESSAGES),
     ("stream_spike_flag", 5),
+    ("stream_update_sink", 5),
 ])
 def test_every_file_of_the_topic_is_read(spark, tables, job, rows):
     assert getattr(streams, job)(spark, tables).count() == rows
