@@ -36,6 +36,7 @@ def tables(spark):
     ("stream_score_cost", MESSAGES),
     ("stream_spike_flag", 5),
     ("stream_update_sink", 5),
+    ("stream_watermark", MESSAGES),
 ])
 def test_every_file_of_the_topic_is_read(spark, tables, job, rows):
     assert getattr(streams, job)(spark, tables).count() == rows
