@@ -37,6 +37,7 @@ def tables(spark):
     ("stream_spike_flag", 5),
     ("stream_update_sink", 5),
     ("stream_watermark", MESSAGES),
+    ("stream_window_monitor", 5),
 ])
 def test_every_file_of_the_topic_is_read(spark, tables, job, rows):
     assert getattr(streams, job)(spark, tables).count() == rows
