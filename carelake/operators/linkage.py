@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from carelake.functions import normalized_text
 from carelake.presets import KEY
+from carelake.session import scratch_path
 
 #: Fields that may tell apart patients of one name.
 EVIDENCE = ["gender", "department", "diagnosis_code", "source_system"]
@@ -54,6 +56,33 @@ def learn_persistence(known: DataFrame, evidence: Sequence[str] = EVIDENCE) -> d
     return fit_persistence([tuple(r) for r in union.collect()])
 
 
+def marked(field: str) -> Column:
+    """A field's value as a text that is never NULL, and equal only for equal values."""
+    return F.coalesce(F.concat(F.lit("="), F.col(field)), F.lit("")).alias(field)
+
+
+def profiles(values: DataFrame, weight: dict[str, float], evidence: Sequence[str]) -> DataFrame:
+    """Patients by plain name; those of one name whose admissions are ``alike`` in number and fields are one row, with the greatest id.
+
+    ``of_<field>`` maps each value that the patient had to the logarithm of how much likelier it makes them.
+    """
+    total = values.agg(F.sum("n")).scalar()
+    rows = values.select(KEY, "plain_name", "n", *[marked(f) for f in evidence])
+    for f in evidence:
+        rows = rows.join(values.groupBy(marked(f)).agg((F.sum("n") / total).alias(f"every_{f}")), f)
+    rows = rows.groupBy(KEY, "plain_name").agg(F.sort_array(F.collect_list(F.struct(*evidence, *[f"every_{f}" for f in evidence], "n"))).alias("own"), F.sum("n").alias("n"))
+    rows = rows.groupBy("plain_name", "n", "own").agg(F.count("*").alias("alike"), F.max(KEY).alias(KEY))
+
+    def likelihoods(field: str) -> Column:
+        follows = weight.get(field, 0.0)
+        same = lambda v: F.aggregate("own", F.lit(0).cast("long"), lambda n, x: n + F.when(x[field] == v[field], x["n"]).otherwise(0))
+        held = F.array_distinct(F.transform("own", lambda x: F.struct(x[field].alias(field), x[f"every_{field}"].alias("every"))))
+        return F.map_from_entries(F.transform(held, lambda v: F.struct(v[field], F.log(follows * same(v) / F.col("n") / v["every"] + 1 - follows))))
+
+    rows = rows.withColumns({f"of_{f}": likelihoods(f) for f in evidence})
+    return rows.drop("own")
+
+
 def likeliest_patients(known: DataFrame, unknown: DataFrame, evidence: Sequence[str] = EVIDENCE) -> DataFrame:
     """``unknown`` with the likeliest ``patient_id`` of the same plain name, and the ``probability`` that it is right.
 
@@ -64,31 +93,29 @@ def likeliest_patients(known: DataFrame, unknown: DataFrame, evidence: Sequence[
     """
     name = plain_name("name").alias("plain_name")
     values = known.select(KEY, name, *evidence).groupBy(KEY, "plain_name", *evidence).agg(F.count("*").alias("n"))
+    path = scratch_path(known.sparkSession, "linkage-values")  # stored, as all that follows reads them again
+    values.write.parquet(path)
+    values = known.sparkSession.read.parquet(path)
     weight = learn_persistence(values.groupBy(KEY, *evidence).agg(F.sum("n").alias("n")), evidence)
-    total = values.agg(F.sum("n")).scalar()
-    asked = unknown.select(name, *evidence).filter("plain_name <> ''").distinct()
-    for field in evidence:
-        every = values.groupBy(F.col(field).alias("value")).agg((F.sum("n") / total).alias(f"every_{field}"))
-        asked = asked.join(every, F.col(field).eqNullSafe(F.col("value")), "left").drop("value").fillna(1e-6, [f"every_{field}"])
-    patients = values.select(KEY, "plain_name", "n", *[F.col(f).alias(f"own_{f}") for f in evidence])
-    same = [F.sum(F.when(F.col(f"own_{f}").eqNullSafe(F.col(f)), F.col("n")).otherwise(0)).alias(f"same_{f}") for f in evidence]
-    pairs = asked.join(patients, "plain_name").groupBy("plain_name", *evidence, *[f"every_{f}" for f in evidence], KEY).agg(F.sum("n").alias("n"), *same)
-
     # How many admissions a patient seen n times really stands for.
     seen = {r.n: r.patients for r in values.groupBy(KEY).agg(F.sum("n").alias("n")).filter("n <= 6").groupBy("n").agg(F.count("*").alias("patients")).collect()}
     expected = F.col("n").cast("double")
     for n in range(5, 0, -1):
         if seen.get(n) and seen.get(n + 1):
             expected = F.when(F.col("n") == n, F.lit((n + 1) * seen[n + 1] / seen[n])).otherwise(expected)
-    agree = lambda f: F.log(weight.get(f, 0.0) * F.col(f"same_{f}") / F.col("n") / F.col(f"every_{f}") + 1 - weight.get(f, 0.0))
-    scored = pairs.withColumn("score", expected * F.exp(sum((agree(f) for f in evidence), F.lit(0.0))))
-    group = scored.groupBy("plain_name", *evidence)
-    best = group.agg(F.max(F.struct("score", F.struct(F.col("n"), F.col(KEY)).alias("who"))).alias("best"), F.sum("score").alias("all"),
-                     F.count_if(F.col("n") == 1).alias("once"))
-    found = best.select(F.col("plain_name").alias("of_name"), *[F.col(f).alias(f"of_{f}") for f in evidence], F.col(f"best.who.{KEY}").alias(KEY),
-                        (F.col("best.score") / (F.col("all") + F.col("once"))).alias("probability"))
+
+    asked = unknown.select(name, *[marked(f) for f in evidence]).filter("plain_name <> ''").distinct()
+    patients = profiles(values, weight, evidence).withColumn("expected", expected)
+    agree = [F.coalesce(F.try_element_at(f"of_{f}", F.col(f)), F.lit(math.log(1 - weight.get(f, 0.0)))) for f in evidence]
+    score = F.col("expected") * F.exp(sum(agree, F.lit(0.0)))
+    # The pairs are many, so they are only summed up as they arise: numbers fit a hash table, while a greatest id would have them all sorted.
+    sums = asked.join(patients, "plain_name").withColumn("score", score).groupBy("plain_name", *evidence).agg(
+        F.max("score").alias("top"), F.sum(F.col("score") * F.col("alike")).alias("all"), F.sum(F.when(F.col("n") == 1, F.col("alike")).otherwise(0)).alias("once"))
+    found = sums.join(patients, "plain_name").filter(score == F.col("top")).groupBy("plain_name", *evidence).agg(
+        F.max(F.struct("n", KEY))[KEY].alias(KEY), F.first(F.col("top") / (F.col("all") + F.col("once"))).alias("probability"))
+    found = found.select(F.col("plain_name").alias("of_name"), *[F.col(f).alias(f"of_{f}") for f in evidence], KEY, "probability")
     rows = unknown.drop(KEY).withColumn("__name", plain_name("name"))
     alike = F.col("__name") == F.col("of_name")
     for f in evidence:
-        alike = alike & F.col(f).eqNullSafe(F.col(f"of_{f}"))
+        alike = alike & (marked(f) == F.col(f"of_{f}"))
     return rows.join(found, alike, "left").drop("__name", "of_name", *[f"of_{f}" for f in evidence])

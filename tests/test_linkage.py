@@ -45,3 +45,11 @@ def test_hidden_ids_are_found_again(spark, medium_dir):
     simple = sum(r.name in most and most[r.name][1] == r.patient_id for r in hidden) / len(hidden)
     assert quality.right / quality.matched >= simple
     assert abs(quality.mean_probability - quality.right / quality.matched) <= 0.05
+
+
+def test_patients_alike_in_name_and_fields_are_judged_once(spark):
+    columns = "patient_id string, plain_name string, gender string, department string, n long"
+    values = spark.createDataFrame([("P1", "ANN LEE", "F", "X", 2), ("P2", "ANN LEE", "F", "X", 2), ("P3", "ANN LEE", "F", "X", 1), ("P3", "ANN LEE", None, "X", 1)], columns)
+    got = linkage.profiles(values, {"gender": 0.5}, ["gender", "department"]).collect()
+    assert sorted((r.patient_id, r.n, r.alike) for r in got) == [("P2", 2, 2), ("P3", 2, 1)]
+    assert all(set(r.of_gender) == ({"=F", ""} if r.patient_id == "P3" else {"=F"}) for r in got)
