@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.llm.components import components
 from carelake.session import scratch_path
 
-#: A line has at most twice so many blocks. Chosen by recall, as the tests state it.
-BLOCKS = 8
-#: Of so many features of two lines, the first in order of their hashes, they must share three in eight to be compared in full.
-SAMPLE = 24
+#: Of so many words of a line, the longest ones, its blocks are made. Chosen by recall, as the tests state it.
+WORDS = 12
 #: Characters of the pieces in which very long lines are compared first.
 PIECE = 100
-#: Lines that meet in one place, above which they are first compared with some of them, LEADS at first.
-CROWD, LEADS = 64, 4
+#: Lines that share a block, above which they are first compared with some of them: LEADS times the square root of their number.
+CROWD, LEADS = 64, 0.25
 #: Least edit similarity of two linked lines: 1 - edits / length of the longer one.
 SIMILARITY = 0.8
+#: Edits by which a copy differs from its lead at most, as a share of the lead's length.
+COPY = 0.05
 
 
 def normal(line: Column) -> Column:
@@ -33,31 +31,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def with_features(lines: DataFrame) -> DataFrame:
-    """``lines`` with the hashes of each text's pairs of neighbouring words and of its two ends, in order."""
-    words = F.col("words")
-    pairs = F.concat(F.array(F.xxhash64(F.lit(0), words[0])), F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1))))
-    return lines.withColumn("words", F.split("text", " ")).withColumn("features", F.sort_array(pairs)).drop("words")
+def with_words(lines: DataFrame) -> DataFrame:
+    """``lines`` with their ``size`` in characters and the features of their longest ``words``, the longest first: a word's length, then bits of its hash."""
+    feature = lambda w: F.shiftleft(F.octet_length(w).cast("long"), 50).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 14))
+    return lines.withColumns({"size": F.length("text"), "words": F.slice(F.sort_array(F.array_distinct(F.transform(F.split("text", " "), feature)), False), 1, WORDS)})
 
 
-def with_blocks(lines: DataFrame) -> DataFrame:
-    """``lines`` (with a normalised text) and their ``keys``: the blocks of a SimHash fingerprint of which alike lines share some.
+def blocks() -> Column:
+    """The blocks of a SimHash fingerprint of ``words``, of which alike lines share some.
 
-    A line's features are hashes of its pairs of neighbouring words, with its two ends. In the order of the hashes, each
-    feature and the next make a block, the SimHash of these two: the bits that most of them have, so both. An edit changes
-    only the few blocks beside the features that it touches; of many blocks, some stay equal. The first and last ones are taken, however long the line is.
+    In their order, and from the last on to the first, every three features make a block, the SimHash of these three: the
+    bits that most of them have. An edit changes only the few blocks beside the words that it touches, so others stay equal. Long
+    words are rare, so few unlike lines share a block. Lines of up to five words have blocks of two features.
     """
-    sorted_ = F.col("features")
-    block = lambda i: F.get(sorted_, i).bitwiseAND(F.get(sorted_, i + 1))
-    keys = [block(F.lit(i)) for i in range(BLOCKS)] + [block(F.size(sorted_) - 2 - i) for i in range(BLOCKS)]
-    return with_features(lines).withColumn("keys", F.array_distinct(F.array_compact(F.array(*keys)))).drop("features")
+    at = lambda i: F.get("words", i % F.size("words"))
+    two = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1)))
+    three = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1).bitwiseOR(at(i + 2))).bitwiseOR(at(i + 1).bitwiseAND(at(i + 2))))
+    return F.array_distinct(F.when(F.size("words") < 6, two).otherwise(three))
+
+
+def shared(a: str, b: str) -> Column:
+    return F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
 
 
 def near(a: str, b: str) -> Column:
-    """Whether two lines can be alike, by their lengths and by the features that they share."""
+    """Whether two lines can be alike, by their lengths and by the words that they share."""
     size = F.least(f"{a}.size", f"{b}.size") >= SIMILARITY * F.greatest(f"{a}.size", f"{b}.size") - 1e-9
-    shared = F.size(F.array_intersect(f"{a}.sample", f"{b}.sample"))
-    return size & (8 * shared >= 3 * F.least(F.size(f"{a}.sample"), F.size(f"{b}.sample")))
+    return size & (3 * shared(a, b) > F.least(F.size(f"{a}.words"), F.size(f"{b}.words")))
 
 
 def without_common_start(pairs: DataFrame) -> DataFrame:
@@ -69,66 +69,82 @@ def without_common_start(pairs: DataFrame) -> DataFrame:
         .withColumns({c: F.slice(c, F.col("start"), F.size(c)) for c in ("words_a", "words_b")}).drop("start")
 
 
-def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose ``texts`` (line, text) have the least edit similarity.
+def differing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the words in which their ``texts`` (line, text) differ, and the length of the longer text.
 
-    Words with which both lines begin or end need no edits, so only what lies between is compared. The edits between the
-    parts of two lines, word by word or piece by piece, are at least those between the lines: if they are few enough,
-    the lines needn't be compared as a whole.
+    Words with which both lines begin or end need no edits, so only what lies between is left.
     """
     text = texts.select("line", "text")
-    both = pairs.distinct().join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    both = both.select("a", "b", F.greatest(F.length("text_a"), F.length("text_b")).alias("longest"), F.split("text_a", " ").alias("words_a"), F.split("text_b", " ").alias("words_b"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much to compute
+    both = pairs.distinct().join(text.toDF("a", "text_a"), "a").repartition(tasks, "b").join(text.toDF("b", "text_b"), "b")
+    both = both.select("a", "b", F.length("text_a").alias("size_a"), F.greatest(F.length("text_a"), F.length("text_b")).alias("longest"),
+                       F.split("text_a", " ").alias("words_a"), F.split("text_b", " ").alias("words_b"))
     for _ in range(2):
         both = without_common_start(both).withColumns({c: F.reverse(c) for c in ("words_a", "words_b")})
-    by_word = F.aggregate(F.zip_with("words_a", "words_b", lambda x, y: F.levenshtein(x, y)), F.lit(0), lambda total, edits: total + edits)  # NULL unless both have as many words
     rest = lambda words: F.concat(F.array_join(words, " "), F.when(F.size(words) > 0, " ").otherwise(""))
-    both = both.select("a", "b", "longest", F.floor((1 - SIMILARITY) * F.col("longest") + 1e-9).cast("int").alias("allowed"),
-                       by_word.alias("by_word"), rest("words_a").alias("text_a"), rest("words_b").alias("text_b"))
+    parts = F.struct("a", "b", "size_a", "longest", F.floor((1 - SIMILARITY) * F.col("longest") + 1e-9).cast("int").alias("allowed"), "words_a", "words_b",
+                     rest("words_a").alias("text_a"), rest("words_b").alias("text_b"))
+    return both.select(F.inline(F.array(parts)))  # so that no later filter moves below and computes all this again for each of its uses
+
+
+def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose ``texts`` (line, text) have the least edit similarity.
+
+    The edits between the parts of two lines, word by word or piece by piece, are at least those between the lines: if they
+    are few enough, the lines needn't be compared as a whole.
+    """
+    both = differing(pairs, texts)
+    by_word = F.aggregate(F.zip_with("words_a", "words_b", lambda x, y: F.levenshtein(x, y)), F.lit(0), lambda total, edits: total + edits)  # NULL unless both have as many words
+    both = both.select("a", "b", "longest", "allowed", by_word.alias("by_word"), "text_a", "text_b")
     many = F.ceil(F.col("longest") / PIECE).cast("int")
     piece = lambda t, k: F.substring(t, (F.length(t) * k / many).cast("int") + 1, (F.length(t) * (k + 1) / many).cast("int") - (F.length(t) * k / many).cast("int"))
     by_piece = F.aggregate(F.sequence(F.lit(0), many - 1), F.lit(0), lambda total, k: total + F.levenshtein(piece(F.col("text_a"), k), piece(F.col("text_b"), k)))
     few = F.coalesce(F.col("by_word") <= F.col("allowed"), F.lit(False)) | ((F.col("longest") > 10 * PIECE) & (by_piece <= F.col("allowed")))
-    return both.filter(few | F.expr("levenshtein(text_a, text_b, allowed) >= 0")).select("a", "b")
+    # Most alike lines differ in few edits, which are counted faster with less room.
+    return both.filter(few | F.expr("levenshtein(text_a, text_b, allowed div 5) >= 0") | F.expr("levenshtein(text_a, text_b, allowed) >= 0")).select("a", "b")
 
 
 def links(lines: DataFrame, cut) -> DataFrame:
-    """Pairs (a, b) of alike lines among ``lines`` (line, keys), where a line may occur repeatedly; ``cut`` gives the texts of lines.
+    """Pairs (a, b) of alike lines among distinct ``lines`` (line, size, words); ``cut`` gives the texts of lines.
 
-    All lines that meet are paired. Of blocks that very many lines have, two lines must share two to meet. Where still many
-    meet, they are first compared with a few of them; those alike to one of these are settled there, so a group of copies
-    with small edits isn't paired out. The others are compared with a few among themselves, more each time, until no place is crowded.
+    Lines that share a block are compared, however many they are, but for copies with small edits, which aren't paired out: where very many
+    lines share a block, all are first compared with some of them, the leads. What is alike to a copy of a lead is alike to
+    the lead too, and so linked to both, or only a little less alike to it. Just the lines of this second kind are compared with the copies themselves.
     """
-    keys = lines.select("line", F.explode("keys").alias("key"))
-    several = keys.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
-    met = stored(keys.join(several, "key").distinct(), "lines-met")
-    many = stored(met.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "lines-places")
-    texts = with_features(cut(met.join(many, "key", "left_semi").select("line").distinct()))
-    texts = stored(texts.select("line", "text", F.length("text").alias("size"), F.transform(F.slice("features", 1, SAMPLE), lambda h: F.hash(h)).alias("sample")), "line-texts")
-    met = stored(met.join(many, "key").join(texts.drop("text"), "line").select("key", "n", F.struct("line", "size", "sample").alias("x")), "lines-known")
-
-    two = F.flatten(F.transform("keys", lambda k: F.transform(F.filter("keys", lambda l: l > k), lambda l: F.xxhash64(k, l))))
-    double = stored(met.filter(F.col("n") > CROWD).groupBy("x.line").agg(F.first("x").alias("x"), F.collect_list("key").alias("keys")).select("x", F.explode(two).alias("key")), "lines-twice")
-    double = double.join(double.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key")
-    found, leads = [], LEADS
-    rest = met.filter(F.col("n") <= CROWD).select("key", "x").union(double.filter(F.col("n") <= CROWD).select("key", "x"))
-    crowded = double.filter(F.col("n") > CROWD)
-    while not crowded.isEmpty():
-        lead = crowded.groupBy("key", F.pmod(F.xxhash64("x.line"), F.lit(leads)).alias("k")).agg(F.min("x").alias("y")).drop("k")
-        tried = stored(crowded.join(lead, "key").filter("x.line <> y.line").filter(near("x", "y")).select("key", F.col("x.line").alias("a"), F.col("y.line").alias("b")), "lines-tried")
-        found.append(stored(alike(tried.select("a", "b"), texts), "lines-alike"))
-        settled = tried.join(found[-1], ["a", "b"]).select("key", F.col("a").alias("line")).union(lead.select("key", "y.line")).distinct()
-        left = stored(crowded.select("key", "x", "x.line").join(settled, ["key", "line"], "left_anti").select("key", "x"), "lines-left")
-        left = left.join(left.groupBy("key").agg(F.count("*").alias("n")), "key")
-        rest, crowded, leads = rest.union(left.filter(F.col("n") <= CROWD).select("key", "x")), left.filter(F.col("n") > CROWD), 4 * leads
-    pairs = rest.join(rest.select("key", F.col("x").alias("y")), "key").filter("x.line < y.line").filter(near("x", "y"))
-    return reduce(DataFrame.union, found, alike(pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")), texts))
+    place = Window.partitionBy("key")
+    met = lines.select("line", F.explode(blocks()).alias("key")).withColumn("n", F.count("*").over(place)).filter("n > 1")
+    met = stored(met.join(lines, "line").select("key", "n", F.struct("line", "size", "words").alias("x")), "lines-met")
+    crowded = met.filter(F.col("n") > CROWD)
+    leads = crowded.withColumn("rank", F.row_number().over(place.orderBy("x.line"))).filter(F.col("rank") <= F.ceil(LEADS * F.sqrt("n"))).select("key", F.col("x").alias("y"))
+    # The room for edits between a lead and what is alike to one of its copies.
+    copy = lambda size: F.greatest(F.lit(1), F.floor(COPY * size)).cast("int")
+    room = lambda size, longest: (F.floor((1 - SIMILARITY) * (longest + copy(size)) + 1e-9) + copy(size)).cast("int")
+    longest, words = F.greatest("x.size", "y.size"), [F.size("x.words"), F.size("y.words")]
+    # A copy has all words of its lead but one, so what is near to the copy shares at most one word less with the lead.
+    tried = stored(crowded.join(leads, "key").filter("x.line <> y.line").filter(longest - F.least("x.size", "y.size") <= room(F.col("y.size"), longest))
+                   .filter(3 * (shared("x", "y") + 1) >= F.least(*words))
+                   .select("key", F.col("y.line").alias("a"), F.col("x.line").alias("b"), (shared("x", "y") >= F.greatest(*words) - 1).alias("same")), "lines-tried")
+    texts = stored(cut(tried.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "lead-texts")
+    measured = differing(tried.select("a", "b"), texts).withColumns({"room": room(F.col("size_a"), F.col("longest")), "small": copy(F.col("size_a"))})
+    measured = stored(measured.select("*", F.explode(F.array(F.expr("coalesce(nullif(levenshtein(text_a, text_b, small), -1), levenshtein(text_a, text_b, room))"))).alias("edits")).filter("edits >= 0")
+                      .select("a", "b", (F.col("edits") <= F.col("allowed")).alias("alike"), (F.col("edits") <= F.col("small")).alias("copy")), "lines-measured")
+    close = tried.join(measured, ["a", "b"])
+    copies = close.filter("copy AND same").groupBy("key", "b").agg(F.min("a").alias("a"))
+    beside = close.filter("NOT alike").select("key", "a", F.col("b").alias("other")).join(copies, ["key", "a"]).filter("b <> other")
+    settled = copies.select("key", F.col("b").alias("line")).union(leads.select("key", "y.line")).distinct()
+    left = crowded.select("key", "x", "x.line").join(settled, ["key", "line"], "left_anti").select("key", "x")
+
+    rest = met.filter(F.col("n") <= CROWD).select("key", "x").union(left)
+    pairs = rest.join(rest.select("key", F.col("x").alias("y")), "key").filter("x.line < y.line").filter(near("x", "y")).select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
+    pairs = stored(pairs.union(beside.select(F.least("b", "other"), F.greatest("b", "other"))).distinct(), "lines-near")
+    texts = stored(cut(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line-texts")
+    return measured.filter("alike").select("a", "b").union(alike(pairs, texts))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """key, text, n_lines and n_removed of every row: of each group of alike lines only one occurrence stays.
 
-    Lines are alike if their normal forms are equal, or if they share enough pairs of neighbouring words to meet and
+    Lines are alike if their normal forms are equal, or if they share enough words to meet and
     their edit similarity is at least 0.8, also over a chain of such lines. The occurrence with the smallest key and
     place stays. Lines without letter and digit always stay, a null text stays null, and a row
     without a key keeps its text.
@@ -137,8 +153,8 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     # Normalised before the explode, since a filter on normalised lines would move below it and normalise each line twice.
     every = texts.filter("doc IS NOT NULL").select("doc", F.posexplode_outer(F.transform(F.split("text", "\n"), normal)).alias("at", "text")).filter("text <> ''")
     # Two digests stand for a line, so that unlike ones aren't taken for equal in a large corpus.
-    seen = stored(with_blocks(every).select("doc", "at", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "keys"), "lines")
-    lines = stored(seen.groupBy("line").agg(F.min(F.struct("doc", "at", "check")).alias("first"), F.count("*").alias("n")), "distinct-lines")
+    seen = stored(with_words(every).select("doc", "at", F.xxhash64("text").alias("line"), F.hash("text").alias("check"), "size", "words"), "lines")
+    lines = stored(seen.groupBy("line").agg(F.min(F.struct("doc", "at", "check", "size", "words")).alias("first"), F.count("*").alias("n")), "distinct-lines")
 
     def cut(some: DataFrame) -> DataFrame:
         """The texts of some lines, from the documents where they occur first."""
@@ -146,7 +162,7 @@ def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
         return texts.join(asked, "doc").select(F.split("text", "\n").alias("all"), F.explode("asked").alias("x")) \
             .select("x.line", normal(F.element_at("all", F.col("x.at") + 1)).alias("text"))
 
-    group = components(links(seen.select("line", "keys"), cut))
+    group = components(links(lines.select("line", "first.size", "first.words"), cut))
     grouped = lines.join(group, lines["line"] == group["node"], "left").select("line", "first", "n", "component").filter("n > 1 OR component IS NOT NULL")
     stays = grouped.groupBy(F.coalesce("component", "line").alias("component")).agg(F.min("first").alias("stays"))
     rule = grouped.withColumn("component", F.coalesce("component", "line")).join(stays, "component").select("line", "first.check", "stays")

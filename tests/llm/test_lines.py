@@ -67,6 +67,11 @@ def test_lines_unlike_the_first_are_compared_with_each_other(spark, monkeypatch)
     assert [n for *_, n in got[6:]] == [1] * 6
 
 
+def test_lines_that_share_only_what_very_many_have(spark):
+    texts = [f"alphabetical order {a}{b}" for a in "abcdefghij" for b in "klmnopqr"]
+    assert [n for *_, n in texts_of(spark, texts)] == [0] + [1] * 79
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
