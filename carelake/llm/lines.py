@@ -13,11 +13,9 @@ WORDS = 12
 #: Characters of the pieces in which very long lines are compared first.
 PIECE = 100
 #: Lines that share a block, above which they are first compared with some of them: LEADS times the square root of their number.
-CROWD, LEADS = 64, 0.25
+CROWD, LEADS = 16, 0.25
 #: Least edit similarity of two linked lines: 1 - edits / length of the longer one.
 SIMILARITY = 0.8
-#: Edits by which a copy differs from its lead at most, as a share of the lead's length.
-COPY = 0.05
 
 
 def normal(line: Column) -> Column:
@@ -42,22 +40,18 @@ def blocks() -> Column:
 
     In their order, and from the last on to the first, every three features make a block, the SimHash of these three: the
     bits that most of them have. An edit changes only the few blocks beside the words that it touches, so others stay equal. Long
-    words are rare, so few unlike lines share a block. Lines of up to five words have blocks of two features.
+    words are rare, so few unlike lines share a block. Lines of up to nine words have blocks of two features.
     """
     at = lambda i: F.get("words", i % F.size("words"))
     two = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1)))
     three = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1).bitwiseOR(at(i + 2))).bitwiseOR(at(i + 1).bitwiseAND(at(i + 2))))
-    return F.array_distinct(F.when(F.size("words") < 6, two).otherwise(three))
-
-
-def shared(a: str, b: str) -> Column:
-    return F.size(F.array_intersect(f"{a}.words", f"{b}.words"))
+    return F.array_distinct(F.when(F.size("words") < 10, two).otherwise(three))
 
 
 def near(a: str, b: str) -> Column:
     """Whether two lines can be alike, by their lengths and by the words that they share."""
     size = F.least(f"{a}.size", f"{b}.size") >= SIMILARITY * F.greatest(f"{a}.size", f"{b}.size") - 1e-9
-    return size & (3 * shared(a, b) > F.least(F.size(f"{a}.words"), F.size(f"{b}.words")))
+    return size & (3 * F.size(F.array_intersect(f"{a}.words", f"{b}.words")) > F.least(F.size(f"{a}.words"), F.size(f"{b}.words")))
 
 
 def without_common_start(pairs: DataFrame) -> DataFrame:
@@ -77,12 +71,12 @@ def differing(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     text = texts.select("line", "text")
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few bytes, but much to compute
     both = pairs.distinct().join(text.toDF("a", "text_a"), "a").repartition(tasks, "b").join(text.toDF("b", "text_b"), "b")
-    both = both.select("a", "b", F.length("text_a").alias("size_a"), F.greatest(F.length("text_a"), F.length("text_b")).alias("longest"),
+    both = both.select("a", "b", F.greatest(F.length("text_a"), F.length("text_b")).alias("longest"),
                        F.split("text_a", " ").alias("words_a"), F.split("text_b", " ").alias("words_b"))
     for _ in range(2):
         both = without_common_start(both).withColumns({c: F.reverse(c) for c in ("words_a", "words_b")})
     rest = lambda words: F.concat(F.array_join(words, " "), F.when(F.size(words) > 0, " ").otherwise(""))
-    parts = F.struct("a", "b", "size_a", "longest", F.floor((1 - SIMILARITY) * F.col("longest") + 1e-9).cast("int").alias("allowed"), "words_a", "words_b",
+    parts = F.struct("a", "b", "longest", F.floor((1 - SIMILARITY) * F.col("longest") + 1e-9).cast("int").alias("allowed"), "words_a", "words_b",
                      rest("words_a").alias("text_a"), rest("words_b").alias("text_b"))
     return both.select(F.inline(F.array(parts)))  # so that no later filter moves below and computes all this again for each of its uses
 
@@ -107,38 +101,27 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def links(lines: DataFrame, cut) -> DataFrame:
     """Pairs (a, b) of alike lines among distinct ``lines`` (line, size, words); ``cut`` gives the texts of lines.
 
-    Lines that share a block are compared, however many they are, but for copies with small edits, which aren't paired out: where very many
-    lines share a block, all are first compared with some of them, the leads. What is alike to a copy of a lead is alike to
-    the lead too, and so linked to both, or only a little less alike to it. Just the lines of this second kind are compared with the copies themselves.
+    Lines that share a block are compared, however many they are. Where very many share one, all are first compared with some
+    of them, the leads. Only lines that are linked already, over leads, aren't compared with each other: a group of copies
+    with small edits isn't paired out.
     """
     place = Window.partitionBy("key")
     met = lines.select("line", F.explode(blocks()).alias("key")).withColumn("n", F.count("*").over(place)).filter("n > 1")
     met = stored(met.join(lines, "line").select("key", "n", F.struct("line", "size", "words").alias("x")), "lines-met")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return alike(pairs, stored(cut(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line-texts"))
+
     crowded = met.filter(F.col("n") > CROWD)
     leads = crowded.withColumn("rank", F.row_number().over(place.orderBy("x.line"))).filter(F.col("rank") <= F.ceil(LEADS * F.sqrt("n"))).select("key", F.col("x").alias("y"))
-    # The room for edits between a lead and what is alike to one of its copies.
-    copy = lambda size: F.greatest(F.lit(1), F.floor(COPY * size)).cast("int")
-    room = lambda size, longest: (F.floor((1 - SIMILARITY) * (longest + copy(size)) + 1e-9) + copy(size)).cast("int")
-    longest, words = F.greatest("x.size", "y.size"), [F.size("x.words"), F.size("y.words")]
-    # A copy has all words of its lead but one, so what is near to the copy shares at most one word less with the lead.
-    tried = stored(crowded.join(leads, "key").filter("x.line <> y.line").filter(longest - F.least("x.size", "y.size") <= room(F.col("y.size"), longest))
-                   .filter(3 * (shared("x", "y") + 1) >= F.least(*words))
-                   .select("key", F.col("y.line").alias("a"), F.col("x.line").alias("b"), (shared("x", "y") >= F.greatest(*words) - 1).alias("same")), "lines-tried")
-    texts = stored(cut(tried.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "lead-texts")
-    measured = differing(tried.select("a", "b"), texts).withColumns({"room": room(F.col("size_a"), F.col("longest")), "small": copy(F.col("size_a"))})
-    measured = stored(measured.select("*", F.explode(F.array(F.expr("coalesce(nullif(levenshtein(text_a, text_b, small), -1), levenshtein(text_a, text_b, room))"))).alias("edits")).filter("edits >= 0")
-                      .select("a", "b", (F.col("edits") <= F.col("allowed")).alias("alike"), (F.col("edits") <= F.col("small")).alias("copy")), "lines-measured")
-    close = tried.join(measured, ["a", "b"])
-    copies = close.filter("copy AND same").groupBy("key", "b").agg(F.min("a").alias("a"))
-    beside = close.filter("NOT alike").select("key", "a", F.col("b").alias("other")).join(copies, ["key", "a"]).filter("b <> other")
-    settled = copies.select("key", F.col("b").alias("line")).union(leads.select("key", "y.line")).distinct()
-    left = crowded.select("key", "x", "x.line").join(settled, ["key", "line"], "left_anti").select("key", "x")
-
-    rest = met.filter(F.col("n") <= CROWD).select("key", "x").union(left)
-    pairs = rest.join(rest.select("key", F.col("x").alias("y")), "key").filter("x.line < y.line").filter(near("x", "y")).select(F.col("x.line").alias("a"), F.col("y.line").alias("b"))
-    pairs = stored(pairs.union(beside.select(F.least("b", "other"), F.greatest("b", "other"))).distinct(), "lines-near")
-    texts = stored(cut(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line-texts")
-    return measured.filter("alike").select("a", "b").union(alike(pairs, texts))
+    tried = stored(crowded.join(leads, "key").filter("x.line <> y.line").filter(near("x", "y")).select(F.col("y.line").alias("a"), F.col("x.line").alias("b")).distinct(), "lines-tried")
+    found = stored(compared(tried), "lines-led")
+    linked = components(found).withColumnRenamed("component", "group")
+    rest = stored(met.join(linked, F.col("x.line") == F.col("node"), "left").select("key", "x", "group"), "lines-rest")
+    pairs = rest.join(rest.select("key", F.col("x").alias("y"), F.col("group").alias("other")), "key") \
+        .filter("x.line < y.line AND (`group` <> other OR `group` IS NULL OR other IS NULL)").filter(near("x", "y"))
+    pairs = stored(pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct(), "lines-near")
+    return found.union(compared(pairs))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
