@@ -10,6 +10,8 @@ from carelake.session import scratch_path
 
 #: Of so many words of a line, the longest ones, its blocks are made. Chosen by recall, as the tests state it.
 WORDS = 12
+#: Letters (bytes) in the words of a block, below which one of the line's two longest words belongs to it too.
+LETTERS = 12
 #: Characters of the pieces in which very long lines are compared first.
 PIECE = 100
 #: Lines that share a block, above which they are first compared with some of them: LEADS times the square root of their number.
@@ -40,12 +42,15 @@ def blocks() -> Column:
 
     In their order, and from the last on to the first, every three features make a block, the SimHash of these three: the
     bits that most of them have. An edit changes only the few blocks beside the words that it touches, so others stay equal. Long
-    words are rare, so few unlike lines share a block. Lines of up to nine words have blocks of two features.
+    words are rare, so few unlike lines share a block. Lines of up to nine words have blocks of two features. Very many lines
+    have the same few short words, so a block of these becomes two, told apart by the line's two longest words.
     """
     at = lambda i: F.get("words", i % F.size("words"))
-    two = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1)))
-    three = F.transform("words", lambda a, i: a.bitwiseAND(at(i + 1).bitwiseOR(at(i + 2))).bitwiseOR(at(i + 1).bitwiseAND(at(i + 2))))
-    return F.array_distinct(F.when(F.size("words") < 10, two).otherwise(three))
+    letters = lambda *features: sum((F.shiftrightunsigned(f, 50) for f in features[1:]), F.shiftrightunsigned(features[0], 50))
+    rare = lambda block, *features: F.when(letters(*features) < LETTERS, F.array(*[block.bitwiseXOR(at(F.lit(k))) for k in (0, 1)])).otherwise(F.array(block))
+    two = F.transform("words", lambda a, i: rare(a.bitwiseAND(at(i + 1)), a, at(i + 1)))
+    three = F.transform("words", lambda a, i: rare(a.bitwiseAND(at(i + 1).bitwiseOR(at(i + 2))).bitwiseOR(at(i + 1).bitwiseAND(at(i + 2))), a, at(i + 1), at(i + 2)))
+    return F.array_distinct(F.flatten(F.when(F.size("words") < 10, two).otherwise(three)))
 
 
 def near(a: str, b: str) -> Column:
@@ -101,27 +106,35 @@ def alike(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def links(lines: DataFrame, cut) -> DataFrame:
     """Pairs (a, b) of alike lines among distinct ``lines`` (line, size, words); ``cut`` gives the texts of lines.
 
-    Lines that share a block are compared, however many they are. Where very many share one, all are first compared with some
-    of them, the leads. Only lines that are linked already, over leads, aren't compared with each other: a group of copies
-    with small edits isn't paired out.
+    Lines that share a block are compared, however many they are, unless they are linked already over others: a group of
+    copies with small edits isn't paired out. So all lines of a block are first compared with one of them, then, where very
+    many share a block, with some more, the leads, and last with each other.
     """
     place = Window.partitionBy("key")
     met = lines.select("line", F.explode(blocks()).alias("key")).withColumn("n", F.count("*").over(place)).filter("n > 1")
     met = stored(met.join(lines, "line").select("key", "n", F.struct("line", "size", "words").alias("x")), "lines-met")
+    apart = F.expr("`group` <> other OR `group` IS NULL OR other IS NULL")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        return alike(pairs, stored(cut(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line-texts"))
-
-    crowded = met.filter(F.col("n") > CROWD)
-    leads = crowded.withColumn("rank", F.row_number().over(place.orderBy("x.line"))).filter(F.col("rank") <= F.ceil(LEADS * F.sqrt("n"))).select("key", F.col("x").alias("y"))
-    tried = stored(crowded.join(leads, "key").filter("x.line <> y.line").filter(near("x", "y")).select(F.col("y.line").alias("a"), F.col("x.line").alias("b")).distinct(), "lines-tried")
-    found = stored(compared(tried), "lines-led")
-    linked = components(found).withColumnRenamed("component", "group")
-    rest = stored(met.join(linked, F.col("x.line") == F.col("node"), "left").select("key", "x", "group"), "lines-rest")
-    pairs = rest.join(rest.select("key", F.col("x").alias("y"), F.col("group").alias("other")), "key") \
-        .filter("x.line < y.line AND (`group` <> other OR `group` IS NULL OR other IS NULL)").filter(near("x", "y"))
-    pairs = stored(pairs.select(F.col("x.line").alias("a"), F.col("y.line").alias("b")).distinct(), "lines-near")
-    return found.union(compared(pairs))
+        pairs = stored(pairs.filter(near("x", "y")).select(F.least("x.line", "y.line").alias("a"), F.greatest("x.line", "y.line").alias("b")).distinct(), "lines-near")
+        return stored(alike(pairs, stored(cut(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct()), "line-texts")), "lines-alike")
+
+    def grouped(found: DataFrame) -> DataFrame:
+        """``met`` with the group of lines linked so far."""
+        linked = components(found).withColumnRenamed("component", "group")
+        return stored(met.join(linked, F.col("x.line") == F.col("node"), "left").select("key", "n", "x", "group"), "lines-grouped")
+
+    first = met.filter("n > 2").groupBy("key").agg(F.min("x").alias("y"))
+    found = compared(met.join(first, "key").filter("x.line <> y.line"))
+    rest = grouped(found)
+    crowded = rest.filter(F.col("n") > CROWD)
+    leads = crowded.withColumn("rank", F.row_number().over(place.orderBy("x.line"))).filter((F.col("rank") > 1) & (F.col("rank") <= F.ceil(LEADS * F.sqrt("n"))))
+    led = compared(crowded.join(leads.select("key", F.col("x").alias("y"), F.col("group").alias("other")), "key").filter("x.line <> y.line").filter(apart))
+    if not led.isEmpty():
+        found = found.union(led)
+        rest = grouped(found)
+    others = rest.select("key", F.col("x").alias("y"), F.col("group").alias("other"))
+    return found.union(compared(rest.join(others, "key").filter("x.line < y.line").filter(apart)))
 
 
 def drop_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

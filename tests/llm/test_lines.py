@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from carelake.llm import lines
 
@@ -72,6 +74,22 @@ def test_lines_that_share_only_what_very_many_have(spark):
     assert [n for *_, n in texts_of(spark, texts)] == [0] + [1] * 79
 
 
+def test_unlike_lines_with_the_same_short_words_share_no_block(spark):
+    texts = [f"{a} of the {b} in an {c}" for a, b, c in (("cathedral", "village", "evening"), ("magazine", "printer", "archive"), ("stonework", "bridges", "estuary"))]
+    table = lines.with_words(spark.createDataFrame([(t,) for t in texts], "text string"))
+    keys = [r[0] for r in table.select(F.explode(lines.blocks())).collect()]
+    assert len(set(keys)) == len(keys) > 12
+
+
+def test_lines_linked_already_are_not_compared_again(spark, monkeypatch):
+    compared = []
+    alike = lines.alike
+    monkeypatch.setattr(lines, "alike", lambda pairs, texts: compared.append(pairs.count()) or alike(pairs, texts))
+    texts = [f"{LONG} {end}" for end in "one two three four five six seven eight nine ten eleven twelve".split()]
+    assert [n for *_, n in texts_of(spark, texts)] == [0] + [1] * 11
+    assert sum(compared) == 11
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
