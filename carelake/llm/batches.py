@@ -22,12 +22,12 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Itera
             yield batch.slice(start, rows)
 
 
-def map_values(df: DataFrame, key: str, value: str, fields: str, start: Callable) -> DataFrame:
+def map_values(df: DataFrame, key: str, value: str, fields: str, start: Callable, limit: int = SLICE_BYTES) -> DataFrame:
     """``key`` and the columns ``fields`` (DDL) that Python computes from the column ``value``.
 
     ``start()`` runs once per task and returns a function from (keys, values) of a slice to the
     output columns in order, ``key`` first. That function may return any number of rows. Only the
-    two named columns leave the JVM, so further columns and their names don't matter.
+    two named columns leave the JVM, so further columns and their names don't matter. A slice holds about ``limit`` bytes.
     """
     kind = df.select(F.col(key)).schema[0].dataType.simpleString()
     schema = StructType.fromDDL(f"`{key}` {kind}, {fields}")
@@ -35,7 +35,7 @@ def map_values(df: DataFrame, key: str, value: str, fields: str, start: Callable
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
-        for part in slices(batches):
+        for part in slices(batches, limit):
             if part.num_rows:
                 columns = work(part.column(0), part.column(1))
                 yield pa.RecordBatch.from_arrays(

@@ -17,13 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelake.llm.batches import map_values
+from carelake.llm.batches import map_values, slices
 
 #: N-grams are three bytes of lower-case UTF-8, counted in this many buckets.
 BUCKETS = 1 << 16
 #: Labelled rows that the classifiers learn from at most, chosen by hash of the key.
 TRAINING_ROWS = 6_000
 UNKNOWN = "und"
+#: Bytes of text whose n-grams are held at once: they take some twenty times the room of the text.
+HELD = 1 << 19
 #: ASCII characters that aren't letters count as white space.
 LETTERS = np.array([k if k >= 128 or chr(k).isalpha() else 32 for k in range(256)], np.uint8)
 
@@ -94,7 +96,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id", t
 
     def count(batches):
         total: dict[str, np.ndarray] = {}
-        for batch in batches:
+        for batch in slices(batches, HELD):
             found, ends = grams(batch.column(1))
             for name, a, b in zip(batch.column(0).to_pylist(), ends, ends[1:]):
                 np.add.at(total.setdefault(name, np.zeros(BUCKETS + 1, np.int64)), found[a:b], 1)
@@ -117,7 +119,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS, key: str = "doc_id", t
     bits = code.shape[1]
 
     def answer(batches):
-        for batch in batches:
+        for batch in slices(batches, HELD):
             yield pa.RecordBatch.from_pydict({"lang": batch.column(0), "right": pa.array(list(margins(batch.column(1), weights)), pa.list_(pa.float64()))})
 
     seen = sample.mapInArrow(answer, "lang string, right array<double>").toPandas()
@@ -146,7 +148,7 @@ def identify(docs: DataFrame, model: Model | None, key: str = "doc_id", text: st
 
         return work
 
-    return map_values(docs, key, text, "lang_pred string, score double, ambiguous boolean", start)
+    return map_values(docs, key, text, "lang_pred string, score double, ambiguous boolean", start, HELD)
 
 
 def held_out(key: str = "doc_id"):

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from carelake.llm import language, vector_join
 
@@ -15,6 +16,17 @@ def test_language_of_held_out_documents(spark, medium_dir):
     assert np.mean(known) > 0.95
 
 
+def test_language_holds_little_text_at_once(spark, monkeypatch):
+    taken, grams = [], language.grams
+    monkeypatch.setattr(language, "grams", lambda texts: taken.append(texts.nbytes) or grams(texts))
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, run, schema: run)  # what a task does, here
+    model = language.Model(["de", "en"], language.codewords(2), np.zeros((language.BUCKETS + 1, 1), np.float32), np.ones(1))
+    batch = pa.RecordBatch.from_pydict({"key": range(4000), "value": ["the and with " * 100] * 4000})
+    assert sum(b.num_rows for b in language.identify(docs, model)([batch])) == 4000
+    assert max(taken) < 1 << 20 < sum(taken)
+
+
 def test_language_of_odd_texts(spark):
     texts = [None, "", "123 !!", "é", "the and with " * 3000, "der die und " * 9, "the and with " * 9, "la les une " * 9]
     langs = [None, None, None, None, "en", "de", "en", "fr"]
