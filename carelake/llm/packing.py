@@ -17,6 +17,8 @@ from carelake.session import cut_lineage
 
 #: Pieces packed together in one task. Each such group leaves at most a few sequences part-filled.
 PIECES_PER_GROUP = 50_000
+#: Bytes of text that a worker encodes at once: their words and ids take many times the room of the text.
+ENCODED = 4 << 20
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id: int = 1,
@@ -40,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id:
 
         return work
 
-    return map_values(docs, key, text, "piece int, start long, length long, ids_crc32 long", start)
+    return map_values(docs, key, text, "piece int, start long, length long, ids_crc32 long", start, ENCODED)
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:

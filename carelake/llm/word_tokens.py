@@ -84,16 +84,23 @@ class Remembered:
         return self.gather(*self.words(texts))
 
 
+@lru_cache(maxsize=2)
+def loaded(path: str):
+    """The tokenizer in a file, read once per Python worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 class WordTokens(Remembered):
     """Words between ASCII white space, encoded by the tokenizer in a file."""
 
     def __init__(self, path: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.tokenizer = loaded(path)
         # A probe shows whether the model may be asked for a lower-case word directly.
         self.letters = {}
         for c in map(chr, [*range(0x61, 0x7B), *range(0xDF, 0x100)]):
@@ -142,7 +149,6 @@ def numbered_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.flatten().dictionary_encode(), ends - ends[0]
 
 
-@lru_cache(maxsize=2)
 def word_tokens(path: str) -> WordTokens:
-    """One per Python worker and file, shared by the tasks that the worker runs."""
+    """One for each task: a worker outlives its tasks, and the words it remembered would take memory from whatever runs next."""
     return WordTokens(path)

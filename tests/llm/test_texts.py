@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import weakref
 import zlib
 
 import numpy as np
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 
 from carelake.llm import packing, quality_rules, simhash, token_counts
 from carelake.llm.components import components
+from carelake.llm.word_tokens import word_tokens
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 ODD = [None, "", "   ", "a", "Straße É é don't IT'S <|endoftext|> x", "é Ḵ  x y", "word " * 3000, "x" * 5000,
@@ -32,6 +34,14 @@ def test_token_counts_match_the_library(spark):
         assert (got[i].n_tokens, got[i].n_bytes, got[i].over_limit) == (n, len((t or "").encode()), n > 2048)
 
 
+def test_remembered_words_go_with_their_task():
+    words = word_tokens(PATH)
+    words.numbers(["one", "two"])
+    left = weakref.ref(words)
+    del words
+    assert left() is None
+
+
 @pytest.mark.parametrize("seed", range(8))
 def test_chunks_join_exactly(seed):
     library, draw = Tokenizer.from_file(PATH), random.Random(seed)
